@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's Python helpers to the executors by value, so that they run even
 # where the package is not installed on the workers.
@@ -49,7 +50,7 @@ def _fingerprint(name: str | None) -> str | None:
     return " ".join(tokens)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_fingerprint(names: pd.Series) -> pd.Series:
     """Key-collision fingerprint of a name: accents and punctuation removed, lower case,
     distinct tokens sorted by code point. Spark has no Unicode decomposition built in, so

@@ -148,7 +148,10 @@ def exact_quantiles(long: DataFrame, probs: list[float], names: list[str]) -> Da
     Values are counted, ranked by a distributed running sum (no single task holds a
     column), and each quantile reads the two values around its position."""
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = rows_before(counts, ["column_name", "value"], weight="_c", name="_start")
+    ranked = rows_before(counts, ["column_name", "value"], weight="_c", name="_global")
+    # Positions are counted across all columns; make them relative to each column.
+    firsts = ranked.groupBy("column_name").agg(F.min("_global").alias("_first"))
+    ranked = ranked.join(F.broadcast(firsts), "column_name").withColumn("_start", F.col("_global") - F.col("_first"))
     n = counts.groupBy("column_name").agg(F.sum("_c").alias("_n"))
     targets = n.select("column_name", "_n", F.explode(F.array(*[
         F.struct(F.lit(name).alias("q"), (F.lit(p) * (F.col("_n") - 1)).alias("pos"))
