@@ -1,11 +1,10 @@
-"""Text cleanup expressions. ``trim`` only strips spaces, so these use regular expressions
-that also remove tabs, newlines and other whitespace."""
+"""Text cleanup expressions. Plain ``trim`` strips only spaces; these strip and collapse
+every kind of whitespace (tabs, newlines, ...)."""
 
 from __future__ import annotations
 
-import unicodedata
-
 import sys
+import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -17,13 +16,16 @@ from pyspark.sql.types import StringType
 # where the package is not installed on the workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OUTER_WHITESPACE = r"^\s+|\s+$"
+# The characters of the regular-expression class \s: space, tab, newline, vertical tab,
+# form feed and carriage return.
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
 _WHITESPACE_RUN = r"\s+"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing whitespace of any kind."""
-    return F.regexp_replace(col, _OUTER_WHITESPACE, "")
+    """Remove leading and trailing whitespace (the characters of ``\\s``). Only the ends
+    are examined, so long texts cost no more than short ones."""
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
 
 
 def collapse_ws(col: Column) -> Column:

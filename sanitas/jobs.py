@@ -100,19 +100,25 @@ class Inputs:
         return lenient.repair_references(self.lenient_inputs)
 
 
-def _validate_and_publish(spark, name: str, tables: dict[str, DataFrame], problems: dict[str, DataFrame]) -> bool:
-    """Count the offenders of every constraint; publish the tables only when all are zero,
-    otherwise store the offending keys for review and publish nothing."""
+def _validate_and_publish(spark, name: str, tables: dict[str, DataFrame],
+                          problems: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Count the offenders of every constraint in one job; publish the tables only when
+    all counts are zero, otherwise store the offending keys for review and publish
+    nothing. Returns the tables as written (published or kept for review)."""
     root = fresh_dir(spark, name)
-    counts = {k: v.count() for k, v in problems.items()}
+    counts_df = None
+    for k, v in problems.items():
+        part = v.agg(F.count(F.lit(1)).alias("n")).select(F.lit(k).alias("constraint"), "n")
+        counts_df = part if counts_df is None else counts_df.unionByName(part)
+    counts = {r["constraint"]: r["n"] for r in counts_df.collect()} if counts_df is not None else {}
     if all(n == 0 for n in counts.values()):
-        publish(tables, root, {"job": name})
-        return True
+        folder = publish(tables, root, {"job": name})
+        return {k: spark.read.parquet(f"{folder}/{k}") for k in tables}
     for k, v in problems.items():
         if counts[k]:
             overwrite(v, f"{root}/problems/{k}")
     log.warning("%s: not published, constraint violations %s (keys under %s/problems)", name, counts, root)
-    return False
+    return tables
 
 
 # Checks on the raw export -------------------------------------------------------------
@@ -271,11 +277,9 @@ def clean_licensees(spark: SparkSession, d: str) -> DataFrame:
 def unnest_violations(spark: SparkSession, d: str) -> DataFrame:
     """One row per cited violation; the rejects are written beside the entries."""
     t = Inputs(spark, d)
-    root = fresh_dir(spark, "unnest_violations")
-    unnested = t.unnested
-    overwrite(unnested.rejects, f"{root}/rejects")
-    overwrite(unnested.entries, f"{root}/entries")
-    return spark.read.parquet(f"{root}/entries")
+    written = staging.write_unnested(t.raw.select("inspection_id", "violations"),
+                                     fresh_dir(spark, "unnest_violations") + "/pieces")
+    return written.entries
 
 
 def violation_rejects(spark: SparkSession, d: str) -> DataFrame:
@@ -349,40 +353,49 @@ def extract_locations(spark: SparkSession, d: str) -> DataFrame:
 # Strict normalizer ----------------------------------------------------------------------
 
 def normalize_violations(spark: SparkSession, d: str) -> DataFrame:
+    """Violation codes with their titles; published only if violation_id is a key."""
     t = Inputs(spark, d)
-    built = strict.normalize_violations(t.entries)
-    _validate_and_publish(spark, "normalize_violations", {"violations": built.table}, built.problems)
-    return built.table
+    table = cut_lineage(strict.normalize_violations(t.entries).table)
+    return _validate_and_publish(spark, "normalize_violations", {"violations": table},
+                                 strict.violations_problems(table))["violations"]
 
 
 def normalize_locations(spark: SparkSession, d: str) -> DataFrame:
+    """Complete addresses with coordinates; published only if the address is a key."""
     t = Inputs(spark, d)
-    built = strict.normalize_locations(t.repaired)
-    _validate_and_publish(spark, "normalize_locations", {"locations": built.table}, built.problems)
-    return built.table
+    table = cut_lineage(strict.normalize_locations(t.repaired).table)
+    return _validate_and_publish(spark, "normalize_locations", {"locations": table},
+                                 strict.locations_problems(table))["locations"]
 
 
 def normalize_licensees(spark: SparkSession, d: str) -> DataFrame:
+    """Licenses whose rows agree; validated against the strict locations."""
     t = Inputs(spark, d)
-    rows = t.repaired
-    built = strict.normalize_licensees(rows, strict.normalize_locations(rows).table)
-    _validate_and_publish(spark, "normalize_licensees", {"licensees": built.table}, built.problems)
-    return built.table
+    built = t.strict
+    table = cut_lineage(built["licensees"].table)
+    return _validate_and_publish(spark, "normalize_licensees", {"licensees": table},
+                                 strict.licensees_problems(table, built["locations"].table))["licensees"]
 
 
 def normalize_inspections(spark: SparkSession, d: str) -> DataFrame:
+    """Inspections of surviving licenses; validated as keyed on inspection_id."""
     t = Inputs(spark, d)
-    built = t.strict["inspections"]
-    _validate_and_publish(spark, "normalize_inspections", {"inspections": built.table}, built.problems)
-    return built.table
+    built = t.strict
+    licensees = cut_lineage(built["licensees"].table)
+    table = cut_lineage(strict.normalize_inspections(t.clean_insp, licensees).table)
+    return _validate_and_publish(spark, "normalize_inspections", {"inspections": table},
+                                 strict.inspections_problems(table, licensees))["inspections"]
 
 
 def normalize_inspection_violations(spark: SparkSession, d: str) -> DataFrame:
+    """Citations of surviving inspections; both references validated."""
     t = Inputs(spark, d)
-    built = t.strict["inspection_violations"]
-    _validate_and_publish(spark, "normalize_inspection_violations",
-                          {"inspection_violations": built.table}, built.problems)
-    return built.table
+    built = t.strict
+    licensees = cut_lineage(built["licensees"].table)
+    inspections = cut_lineage(strict.normalize_inspections(t.clean_insp, licensees).table)
+    table = cut_lineage(strict.normalize_inspection_violations(t.entries, inspections, t.pairs).table)
+    return _validate_and_publish(spark, "normalize_inspection_violations", {"inspection_violations": table},
+                                 strict.citations_problems(table, inspections, t.pairs))["inspection_violations"]
 
 
 def normalize_strict(spark: SparkSession, d: str) -> DataFrame:

@@ -48,21 +48,20 @@ def fill_from(df: DataFrame, patch: DataFrame, keys: list[str], fills: dict[str,
               eligible=None) -> DataFrame:
     """Fill null cells of ``df`` from ``patch`` (unique on ``keys``), never overwriting.
 
-    ``fills`` maps a target column of ``df`` to a patch column. Only rows matching
-    ``eligible`` are joined: the rest pass through without a shuffle. Key comparison is
-    null-safe.
+    ``fills`` maps a target column of ``df`` to a patch column; key comparison is
+    null-safe. With ``eligible``, only matching rows are joined and the rest pass through
+    without a shuffle.
     """
-    cond_rows = F.coalesce(eligible, F.lit(False)) if eligible is not None else F.lit(True)
-    todo = df.where(cond_rows)
-    rest = df.where(~cond_rows)
+    if eligible is not None:
+        cond_rows = F.coalesce(eligible, F.lit(False))
+        return df.where(~cond_rows).unionByName(fill_from(df.where(cond_rows), patch, keys, fills))
     p = patch.select(*[F.col(k).alias(f"_fk_{k}") for k in keys],
                      *[F.col(src).alias(f"_fv_{dst}") for dst, src in fills.items()])
     cond = None
     for k in keys:
         part = F.col(k).eqNullSafe(F.col(f"_fk_{k}"))
         cond = part if cond is None else cond & part
-    joined = todo.join(p, cond, "left")
+    joined = df.join(p, cond, "left")
     for dst in fills:
         joined = joined.withColumn(dst, F.coalesce(F.col(dst), F.col(f"_fv_{dst}")))
-    fixed = joined.select(*df.columns)
-    return rest.unionByName(fixed)
+    return joined.select(*df.columns)

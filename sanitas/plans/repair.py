@@ -43,16 +43,28 @@ def reverse_geocode_points(rows: DataFrame, points: DataFrame, radius_m: float =
     return nearest_within(rows, points, radius_m, values=["address", "city", "state", "zip"])
 
 
+def damaged() -> Column:
+    """Rows that may need a repair: a coordinate, the city or the zip is missing."""
+    return any_null(["latitude", "longitude", "city", "zip"])
+
+
 def repair_locations(rows: DataFrame, points: DataFrame, radius_m: float = REPAIR_RADIUS_M) -> DataFrame:
     """Fill null coordinates from the gazetteer by address, then null city and zip from
-    the nearest point to the (possibly repaired) coordinates. Nothing is overwritten."""
-    forward = forward_eligible()
-    found = geocode_addresses(rows.where(forward), points)
-    rows = fill_from(rows, found, ["address", "city", "state", "zip"],
-                     {"latitude": "latitude", "longitude": "longitude"}, eligible=forward)
-    reverse = reverse_eligible()
-    near = nearest_within(rows.where(reverse), points, radius_m, values=["city", "zip"])
-    return fill_from(rows, near, ["latitude", "longitude"], {"city": "city", "zip": "zip"}, eligible=reverse)
+    the nearest point to the (possibly repaired) coordinates. Nothing is overwritten.
+
+    Intact rows pass through without a shuffle; only the damaged rows are joined to the
+    two lookups, and each lookup is computed once over their distinct keys. A damaged
+    row that is not eligible for a step cannot match that step's lookup (its key has a
+    null part, or the cells it would fill are already set), so no per-step split is
+    needed."""
+    intact = rows.where(~damaged())
+    todo = rows.where(damaged())
+    found = geocode_addresses(todo.where(forward_eligible()), points)
+    todo = fill_from(todo, found, ["address", "city", "state", "zip"],
+                     {"latitude": "latitude", "longitude": "longitude"})
+    near = nearest_within(todo.where(reverse_eligible()), points, radius_m, values=["city", "zip"])
+    todo = fill_from(todo, near, ["latitude", "longitude"], {"city": "city", "zip": "zip"})
+    return intact.unionByName(todo)
 
 
 def before_after_counts(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -142,13 +154,12 @@ def geocoder_queries(rows: DataFrame) -> DataFrame:
 def repair_locations_from_responses(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Repair as with the gazetteer, but from stored answers: coordinates by exact query
     text, then city and zip by exact query point. Filled values keep the answers' case."""
-    forward = forward_eligible()
     cols = rows.columns
-    keyed = rows.withColumn("_query", F.when(forward, query_text()))
+    intact = rows.where(~damaged())
+    todo = rows.where(damaged()).withColumn("_query", F.when(forward_eligible(), query_text()))
     answers = geocode_from_responses(responses).select(F.col("query_address").alias("_query"), "latitude", "longitude")
-    keyed = fill_from(keyed, answers, ["_query"], {"latitude": "latitude", "longitude": "longitude"}, eligible=forward)
-    rows = keyed.select(*cols)
-    reverse = reverse_eligible()
+    todo = fill_from(todo, answers, ["_query"], {"latitude": "latitude", "longitude": "longitude"}).select(*cols)
     places = reverse_geocode_from_responses(responses).select(
         F.col("query_latitude").alias("latitude"), F.col("query_longitude").alias("longitude"), "city", "zip")
-    return fill_from(rows, places, ["latitude", "longitude"], {"city": "city", "zip": "zip"}, eligible=reverse)
+    todo = fill_from(todo, places, ["latitude", "longitude"], {"city": "city", "zip": "zip"})
+    return intact.unionByName(todo)

@@ -114,3 +114,31 @@ def unnest_violations(packed: DataFrame, extra: list[str] | None = None) -> Unne
         *extra, "inspection_id", "entry_no", "violation_id", "violation_title", "violation_comments")
     rejects = nonblank.where(F.col("violation_id").isNull()).select(*extra, "inspection_id", "entry_no", "piece")
     return Unnested(entries, rejects)
+
+
+ENTRY_COLUMNS = ["inspection_id", "entry_no", "violation_id", "violation_title", "violation_comments"]
+REJECT_COLUMNS = ["inspection_id", "entry_no", "piece"]
+
+
+def write_unnested(packed: DataFrame, path: str, extra: list[str] | None = None) -> Unnested:
+    """Unnest in one pass and write entries and rejects as the two parts of one table
+    (``kind=entry`` and ``kind=reject``); returns readers of both."""
+    extra = extra or []
+    pieces = _pieces(packed, extra).where(F.col("_id") != "")
+    kind = F.when(F.col("violation_id").isNotNull(), F.lit("entry")).otherwise(F.lit("reject"))
+    out = pieces.select(*extra, *ENTRY_COLUMNS,
+                        F.when(F.col("violation_id").isNull(), F.col("piece")).alias("piece"), kind.alias("kind"))
+    out.write.partitionBy("kind").parquet(path)
+    spark = packed.sparkSession
+    return Unnested(spark.read.parquet(f"{path}/kind=entry").select(*extra, *ENTRY_COLUMNS),
+                    spark.read.parquet(f"{path}/kind=reject").select(*extra, *REJECT_COLUMNS)
+                    if _exists(spark, f"{path}/kind=reject") else
+                    spark.createDataFrame([], out.select(*extra, *REJECT_COLUMNS).schema))
+
+
+def _exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False

@@ -28,17 +28,31 @@ class Checked:
     problems: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def violations_problems(pairs: DataFrame) -> dict[str, DataFrame]:
+    return {"primary_key": duplicate_keys(pairs, ["violation_id"], name="n_titles")}
+
+
 def normalize_violations(entries: DataFrame) -> Checked:
     """Distinct (violation_id, violation_title) pairs; violation_id must be a key."""
     pairs = entries.select("violation_id", "violation_title").distinct()
-    dup = duplicate_keys(pairs, ["violation_id"], name="n_titles")
-    return Checked(pairs, {"primary_key": dup})
+    return Checked(pairs, violations_problems(pairs))
+
+
+def locations_problems(locs: DataFrame) -> dict[str, DataFrame]:
+    return {"primary_key": duplicate_keys(locs, ADDRESS_KEY)}
 
 
 def normalize_locations(rows: DataFrame) -> Checked:
     """Distinct complete addresses with their coordinates; the four parts must be a key."""
     locs = rows.where(all_nonempty(ADDRESS_KEY)).select(*LOCATION_COLUMNS).distinct()
-    return Checked(locs, {"primary_key": duplicate_keys(locs, ADDRESS_KEY)})
+    return Checked(locs, locations_problems(locs))
+
+
+def licensees_problems(table: DataFrame, locations: DataFrame | None) -> dict[str, DataFrame]:
+    problems = {"primary_key": duplicate_keys(table, ["license_no"])}
+    if locations is not None:
+        problems["foreign_key_location"] = foreign_key_violations(table, locations, ADDRESS_KEY)
+    return problems
 
 
 def normalize_licensees(rows: DataFrame, locations: DataFrame | None = None) -> Checked:
@@ -47,20 +61,29 @@ def normalize_licensees(rows: DataFrame, locations: DataFrame | None = None) ->
     incomplete row cannot hide a conflict."""
     agreed = consistent_entities(rows.where(F.col("license_no").isNotNull()), "license_no", LICENSEE_ATTRIBUTES)
     table = agreed.where(all_nonempty(ADDRESS_KEY))
-    problems = {"primary_key": duplicate_keys(table, ["license_no"])}
-    if locations is not None:
-        problems["foreign_key_location"] = foreign_key_violations(table, locations, ADDRESS_KEY)
-    return Checked(table, problems)
+    return Checked(table, licensees_problems(table, locations))
+
+
+def inspections_problems(rows: DataFrame, licensees: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "primary_key": duplicate_keys(rows, ["inspection_id"]),
+        "foreign_key_license": foreign_key_violations(rows, licensees, ["license_no"]),
+    }
 
 
 def normalize_inspections(inspections: DataFrame, licensees: DataFrame) -> Checked:
     """Distinct cleaned inspections of surviving licenses; inspection_id must be a key."""
     rows = inspections.distinct().join(licensees.select("license_no"), "license_no", "left_semi").select(
         *inspections.columns)
-    return Checked(rows, {
-        "primary_key": duplicate_keys(rows, ["inspection_id"]),
-        "foreign_key_license": foreign_key_violations(rows, licensees, ["license_no"]),
-    })
+    return Checked(rows, inspections_problems(rows, licensees))
+
+
+def citations_problems(rows: DataFrame, inspections: DataFrame, violations: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "foreign_key_inspection": foreign_key_violations(rows, inspections, ["inspection_id"]),
+        "foreign_key_violation": foreign_key_violations(rows, violations, ["violation_id"]),
+        "not_null": rows.where(~all_present(["inspection_id", "violation_id"])),
+    }
 
 
 def normalize_inspection_violations(entries: DataFrame, inspections: DataFrame,
@@ -68,11 +91,7 @@ def normalize_inspection_violations(entries: DataFrame, inspections: DataFrame,
     """Every cited violation of a surviving inspection, duplicates kept."""
     rows = entries.join(inspections.select("inspection_id").distinct(), "inspection_id", "left_semi").select(
         "inspection_id", "violation_id", "violation_comments")
-    return Checked(rows, {
-        "foreign_key_inspection": foreign_key_violations(rows, inspections, ["inspection_id"]),
-        "foreign_key_violation": foreign_key_violations(rows, violations, ["violation_id"]),
-        "not_null": rows.where(~all_present(["inspection_id", "violation_id"])),
-    })
+    return Checked(rows, citations_problems(rows, inspections, violations))
 
 
 STRICT_ORDER = ["violations", "locations", "licensees", "inspections", "inspection_violations"]

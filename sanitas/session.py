@@ -28,6 +28,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -102,11 +103,24 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core. A large input already has many file
+    splits and is returned unchanged; a small file with few row groups would otherwise
+    run every narrow step of a job on one or two cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
-    Used at fan-out points and between iterations so that a lost executor recomputes
-    from the checkpoint and plans stay small.
+
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared working folder and return a DataFrame
+    reading it.
+
+    Used at fan-out points and between iterations: the result is computed once (a
+    checkpoint would compute it a second time to write it), later readers prune columns,
+    plans stay small, and a lost executor recomputes from the written table.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

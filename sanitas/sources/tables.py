@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sanitas.session import spread
+
 # The published export: 17 columns, in this order.
 RAW_COLUMNS = [
     "inspection_id", "dba_name", "aka_name", "license_no", "facility_type", "risk",
@@ -51,5 +53,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export with its columns in declared order."""
-    return read_table(spark, data_dir, "food_inspections").select(*RAW_COLUMNS)
+    """The raw export with its columns in declared order, spread over the cores."""
+    return spread(read_table(spark, data_dir, "food_inspections").select(*RAW_COLUMNS))
