@@ -47,10 +47,12 @@ def rank_index(df: DataFrame, order_cols: list[str], name: str = "index",
     """0-based index of each row in ``order_cols`` order (nulls last): the number of rows
     sorting strictly before it, so rows equal on every order column share an index and
     the indexes keep gaps."""
-    counted = df.groupBy(*order_cols).agg(F.count(F.lit(1)).alias("_dup"))
-    indexed = rows_before(counted, order_cols, weight="_dup", name=name, n_parts=n_parts).drop("_dup")
-    return df.join(indexed, [df[c].eqNullSafe(indexed[c]) for c in order_cols], "inner").select(
-        *[df[c] for c in df.columns], indexed[name])
+    counted = df.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order_cols)]).agg(
+        F.count(F.lit(1)).alias("_dup"))
+    keys = [f"_k{i}" for i in range(len(order_cols))]
+    indexed = rows_before(counted, keys, weight="_dup", name=name, n_parts=n_parts).drop("_dup")
+    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(order_cols, keys)]
+    return df.join(indexed, cond, "inner").select(*df.columns, name)
 
 
 def fill_down(df: DataFrame, col: str, order_cols: list[str], out: str | None = None,

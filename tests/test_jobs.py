@@ -144,9 +144,12 @@ def test_feed_merge_is_idempotent_and_streaming_agrees(spark, folder):
     once = updates.apply_updates(base, events)
     twice = updates.apply_updates(once, events)
     assert_same_rows(_rows(once), _rows(twice))
+    # In several batches, in either order: the winners found so far are carried along.
     halves = events.randomSplit([0.5, 0.5], seed=3)
-    batched = updates.apply_updates(updates.apply_updates(base, halves[1]), halves[0])
-    assert_same_rows(_rows(batched), _rows(once))
+    carried = updates.merge_winners(updates.winners(halves[1]), halves[0])
+    assert_same_rows(_rows(updates.apply_winners(base, carried)), _rows(once))
+    carried = updates.merge_winners(updates.winners(halves[0]), halves[1])
+    assert_same_rows(_rows(updates.apply_winners(base, carried)), _rows(once))
     assert_same_rows(_rows(feed.stream_ingest_updates(spark, d)), _rows(once))
 
 

@@ -16,6 +16,7 @@ from sanitas.operators.integrity import dependency_conflicts, orphans, orphans_o
 from sanitas.operators.ordered import fill_down, first_per_key, rank_index, rows_before
 from sanitas.operators.profile import profile_boxplot, profile_histogram, profile_skew
 from sanitas.operators.relational import consistent_entities
+from tests.conftest import assert_same_rows
 
 RULE_SCHEMA = ("rule_id long, step_no int, column_name string, from_value string, to_value string, "
                "gate_column string, gate_min long, gate_max long")
@@ -75,7 +76,7 @@ def _edit_brute_force(rows, rules, cols):
                         new[col] = to
             new_table.append(new)
         table = new_table
-    return sorted(tuple(r[c] for c in cols) for r in table)
+    return [tuple(r[c] for c in cols) for r in table]
 
 
 def test_edit_rules_match_brute_force_on_random_rows(spark):
@@ -96,8 +97,8 @@ def test_edit_rules_match_brute_force_on_random_rows(spark):
                 rules.append((rid, step, col, frm, rnd.choice(["a", "b", "c", "d"]),
                               "p" if gated else None, 20 if gated else None, 60 if gated else None))
     df = spark.createDataFrame(rows, "p string, q string")
-    got = sorted(tuple(r) for r in apply_edit_rules(df, spark.createDataFrame(rules, RULE_SCHEMA)).collect())
-    assert got == _edit_brute_force(rows, rules, ["p", "q"])
+    got = [tuple(r) for r in apply_edit_rules(df, spark.createDataFrame(rules, RULE_SCHEMA)).collect()]
+    assert_same_rows(got, _edit_brute_force(rows, rules, ["p", "q"]))
 
 
 def test_fill_down_across_ranges(spark):
@@ -111,9 +112,11 @@ def test_rows_before_and_rank_index_match_brute_force(spark):
     rnd = random.Random(3)
     rows = [(rnd.randint(0, 20), rnd.choice(["x", "y", None])) for _ in range(300)]
     df = spark.createDataFrame(rows, "a int, b string")
-    got = sorted((r.a, r.b, r.index) for r in rank_index(df, ["a", "b"], n_parts=5).collect())
     key = lambda r: (r[0], r[1] is None, r[1] or "")
-    expected = sorted((a, b, sum(1 for o in rows if key(o) < key((a, b)))) for a, b in rows)
+    got = [((r["a"], r["b"]), r["index"]) for r in rank_index(df, ["a", "b"], n_parts=5).collect()]
+    got = sorted(got, key=lambda x: (key(x[0]), x[1]))
+    expected = sorted((((a, b), sum(1 for o in rows if key(o) < key((a, b)))) for a, b in rows),
+                      key=lambda x: (key(x[0]), x[1]))
     assert got == expected
     distinct = spark.createDataFrame(sorted(set(rows), key=key), "a int, b string")
     before = {(r.a, r.b): r._before for r in rows_before(distinct, ["a", "b"], n_parts=3).collect()}
