@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.functions.parse import US_DATE_SHAPE, parse_point, point_text
+from sanitas.functions.parse import US_DATE_SHAPE, parse_point
 from sanitas.functions.text import name_fingerprint
 from sanitas.operators import profile as prof
 from sanitas.operators.filters import any_null, filter_any_null, filter_repairable, frequency_band
@@ -25,7 +25,7 @@ from sanitas.sources import csv as csv_io
 from sanitas.sources.landing import land
 from sanitas.sources.store import overwrite, publish
 from sanitas.sources.tables import (ADDRESS_KEY, INSPECTION_COLUMNS, LICENSEE_ATTRIBUTES, LICENSEE_COLUMNS,
-                                    RAW_COLUMNS, RAW_SCHEMA, read_raw, read_table)
+                                    RAW_SCHEMA, read_raw, read_table)
 
 log = logging.getLogger("sanitas")
 

@@ -15,11 +15,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sanitas.plans import repair, staging, strict, updates
 from sanitas.session import work_root
-from sanitas.sources.store import current_version, publish, table_exists
+from sanitas.sources.store import current_version, table_exists
 from sanitas.sources.tables import INSPECTION_COLUMNS, LICENSEE_COLUMNS, read_raw, read_table
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanitas.operators.filters import all_present
-from sanitas.operators.integrity import duplicate_keys, foreign_key_violations, orphans
+from sanitas.operators.integrity import duplicate_keys, foreign_key_violations
 from sanitas.operators.ordered import first_per_key, rows_before
 from sanitas.session import cut_lineage
 from sanitas.sources.store import create_if_absent
@@ -129,15 +129,17 @@ CASCADE_REFERENCES = [
 ]
 
 
-def cascade_remove_orphans(tables: dict[str, DataFrame], references=CASCADE_REFERENCES,
-                           max_passes: int = 50) -> tuple[dict[str, DataFrame], int]:
+def cascade_remove_orphans(tables: dict[str, DataFrame],
+                           references=CASCADE_REFERENCES) -> tuple[dict[str, DataFrame], int]:
     """Remove rows with a dangling (or null) reference, pass after pass, until a pass
     removes nothing; the result is the largest orphan-free subset. Each pass is
     materialised in the checkpoint folder so plans do not grow with the pass count."""
     current = {name: cut_lineage(df) for name, df in tables.items()}
     counts = {name: df.count() for name, df in current.items()}
     passes = 0
-    while passes < max_passes:
+    # Every pass only removes rows, so the loop ends after at most as many passes as
+    # there are rows; on a reference graph without cycles it ends after two.
+    while True:
         passes += 1
         removed = 0
         for child, ckeys, parent, pkeys in references:
@@ -157,7 +159,6 @@ def cascade_remove_orphans(tables: dict[str, DataFrame], references=CASCADE_REFE
 def lenient_checks(repaired: Repaired) -> DataFrame:
     """Declare and check the lenient keys and foreign keys: one row per constraint with
     its number of offending keys or rows."""
-    spark = repaired.inspections.sparkSession
     checks = [
         ("locations", "primary_key", ",".join(ADDRESS_KEY), duplicate_keys(repaired.locations, ADDRESS_KEY, True)),
         ("licensees", "primary_key", "license_no", duplicate_keys(repaired.licensees, ["license_no"], True)),

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a complete table was written at ``path``: Spark writes the ``_SUCCESS``
+    marker only after every file of the write has been committed."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
         return True
     except Exception:
         return False
