@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sanitas.functions.parse import US_DATE_SHAPE, parse_point
 from sanitas.functions.text import name_fingerprint
 from sanitas.operators import profile as prof
+from sanitas.operators.edits import apply_edit_rules
 from sanitas.operators.filters import any_null, filter_any_null, filter_repairable, frequency_band
 from sanitas.operators.integrity import dependency_conflicts, null_key_rows, orphans, orphans_of_all
 from sanitas.plans import audit, end_to_end, lenient, reports, repair, staging, strict, updates
@@ -198,6 +199,20 @@ def dedup_raw_inspections(spark: SparkSession, d: str) -> DataFrame:
     return audit.dedup_rows(t.raw)
 
 
+def edit_rule_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per edit rule: rows it changed and rows it matched but its frequency gate held
+    back, over the whole licensee table; rules that never matched show zeros."""
+    t = Inputs(spark, d)
+    traced = apply_edit_rules(t.raw.select(*LICENSEE_COLUMNS), t.rules, trace="_trace")
+    hits = traced.select(F.explode("_trace").alias("h")).groupBy(F.col("h.rule_id").alias("rule_id")).agg(
+        F.count_if(F.col("h.applied")).alias("n_applied"), F.count_if(~F.col("h.applied")).alias("n_gated_out"))
+    rules = t.rules.select("rule_id", "step_no", "column_name", "from_value", "to_value")
+    return rules.join(hits, "rule_id", "left").select(
+        "rule_id", "step_no", "column_name", "from_value", "to_value",
+        F.coalesce(F.col("n_applied"), F.lit(0)).cast("bigint").alias("n_applied"),
+        F.coalesce(F.col("n_gated_out"), F.lit(0)).cast("bigint").alias("n_gated_out"))
+
+
 def name_variant_clusters(spark: SparkSession, d: str) -> DataFrame:
     """Spelling variants of business names grouped by a key-collision fingerprint."""
     t = Inputs(spark, d)
@@ -217,7 +232,6 @@ def name_variant_clusters(spark: SparkSession, d: str) -> DataFrame:
 
 def ingest_raw_inspections(spark: SparkSession, d: str) -> DataFrame:
     """Land the raw export under its declared schema; quarantine rows that do not fit."""
-    t = Inputs(spark, d)
     root = fresh_dir(spark, "ingest_raw_inspections")
     landed = land(read_table(spark, d, "food_inspections"), RAW_SCHEMA, required=["inspection_id"])
     overwrite(landed.rows, f"{root}/landed")
@@ -291,26 +305,31 @@ def violation_rejects(spark: SparkSession, d: str) -> DataFrame:
 # Location repair -------------------------------------------------------------------------
 
 def geocoder_queries(spark: SparkSession, d: str) -> DataFrame:
+    """Query texts for the distinct addresses of rows missing a coordinate."""
     t = Inputs(spark, d)
     return repair.geocoder_queries(t.raw)
 
 
 def geocode_addresses(spark: SparkSession, d: str) -> DataFrame:
+    """Gazetteer coordinates for every distinct address that can be geocoded."""
     t = Inputs(spark, d)
     return repair.geocode_addresses(t.raw, t.points)
 
 
 def reverse_geocode_points(spark: SparkSession, d: str) -> DataFrame:
+    """Nearest gazetteer point within 5 m of every distinct coordinate pair."""
     t = Inputs(spark, d)
     return repair.reverse_geocode_points(t.raw, t.points)
 
 
 def geocode_from_responses(spark: SparkSession, d: str) -> DataFrame:
+    """Coordinates per query text from stored forward geocoder answers."""
     t = Inputs(spark, d)
     return repair.geocode_from_responses(t.responses)
 
 
 def reverse_geocode_from_responses(spark: SparkSession, d: str) -> DataFrame:
+    """Address parts per query point from stored reverse geocoder answers."""
     t = Inputs(spark, d)
     return repair.reverse_geocode_from_responses(t.responses)
 
@@ -437,15 +456,14 @@ def cascade_orphan_removal(spark: SparkSession, d: str) -> DataFrame:
     inputs = t.lenient_inputs
     tables = {"locations": inputs.locations, "licensees": inputs.licensees, "inspections": inputs.inspections,
               "citations": inputs.citations, "violations": inputs.violations}
-    reduced, passes = lenient.cascade_remove_orphans(tables)
+    reduced, before, after, passes = lenient.cascade_remove_orphans(tables)
     root = fresh_dir(spark, "cascade_orphan_removal")
     for name in ("licensees", "inspections", "citations", "violations"):
         overwrite(reduced[name], f"{root}/{name}")
-    counts = []
-    for name in ("locations", "licensees", "inspections", "citations", "violations"):
-        counts.append((name, tables[name].count(), reduced[name].count()))
     log.info("cascade_orphan_removal: %d passes", passes)
-    return spark.createDataFrame(counts, "table_name string, n_before bigint, n_after bigint")
+    return spark.createDataFrame(
+        [(name, before[name], after[name]) for name in ("locations", "licensees", "inspections", "citations", "violations")],
+        "table_name string, n_before bigint, n_after bigint")
 
 
 def normalize_lenient(spark: SparkSession, d: str) -> DataFrame:
@@ -482,6 +500,13 @@ def violation_citations_by_month(spark: SparkSession, d: str) -> DataFrame:
     return reports.violation_citations_by_month(t.inspections, t.licensees, t.locations, t.citations)
 
 
+def results_by_risk(spark: SparkSession, d: str) -> DataFrame:
+    """Inspections in the report area per risk level and result, with citation figures."""
+    t = Inputs(spark, d)
+    lt = t.lenient
+    return reports.results_by_risk(lt.inspections, lt.licensees, lt.locations, lt.citations)
+
+
 def violation_counts(spark: SparkSession, d: str) -> DataFrame:
     t = Inputs(spark, d)
     t = t.lenient

@@ -47,14 +47,17 @@ def _one_rule_per_value(rules: DataFrame) -> DataFrame:
     picked = rules.groupBy("step_no", "column_name", "from_value").agg(
         F.min(F.struct(order.alias("_o"), "to_value", "gate_column", "gate_min", "gate_max")).alias("_r"))
     return picked.select("step_no", "column_name", "from_value", "_r.to_value", "_r.gate_column",
-                         "_r.gate_min", "_r.gate_max")
+                         "_r.gate_min", "_r.gate_max", F.col("_r._o").cast("bigint").alias("rule_id"))
+
+
+TRACE_TYPE = "array<struct<rule_id:bigint,applied:boolean>>"
 
 
 def _apply_rules(frame: DataFrame, col: str, step_rules: DataFrame, count_cols: dict[str, str],
-                 broadcast: bool) -> DataFrame:
+                 broadcast: bool, trace: str | None = None) -> DataFrame:
     r = step_rules.select(F.col("from_value").alias("_from"), F.col("to_value").alias("_to"),
                           F.col("gate_column").alias("_gc"), F.col("gate_min").alias("_gmin"),
-                          F.col("gate_max").alias("_gmax"))
+                          F.col("gate_max").alias("_gmax"), F.col("rule_id").alias("_rid"))
     if broadcast:
         r = F.broadcast(r)
     joined = frame.join(r, F.col(col) == F.col("_from"), "left")
@@ -66,15 +69,23 @@ def _apply_rules(frame: DataFrame, col: str, step_rules: DataFrame, count_cols:
         & F.coalesce(n < F.col("_gmax"), F.col("_gmax").isNull())
         & n.isNotNull())
     edited = F.when(F.col("_from").isNotNull() & gate_ok, F.col("_to")).otherwise(F.col(col))
-    return joined.withColumn(col, edited).drop("_from", "_to", "_gc", "_gmin", "_gmax")
+    if trace:
+        hit = F.array(F.struct(F.col("_rid").alias("rule_id"), gate_ok.alias("applied")))
+        joined = joined.withColumn(trace, F.when(F.col("_from").isNotNull(), F.concat(F.col(trace), hit))
+                                   .otherwise(F.col(trace)))
+    return joined.withColumn(col, edited).drop("_from", "_to", "_gc", "_gmin", "_gmax", "_rid")
+
 
+def apply_edit_rules(df: DataFrame, rules: DataFrame, trace: str | None = None) -> DataFrame:
+    """Apply an ordered, possibly frequency-gated rule table to ``df`` (see module doc).
 
-def apply_edit_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
-    """Apply an ordered, possibly frequency-gated rule table to ``df`` (see module doc)."""
+    With ``trace``, that column lists for each row the rules whose from_value matched it,
+    with whether the gate let the rule apply."""
     rules = _one_rule_per_value(rules.select(*[c for c in ["rule_id"] + _RULE_COLUMNS if c in rules.columns]))
-    # The rule table is configuration; its size is counted before it is broadcast.
-    broadcast = rules.count() <= BROADCAST_RULES_LIMIT
-    meta = rules.select("step_no", "column_name", "gate_column").distinct().collect()
+    # One small job reads the step structure and the rule count; the rule table is
+    # broadcast only when that count is within the limit.
+    meta = rules.groupBy("step_no", "column_name", "gate_column").agg(F.count(F.lit(1)).alias("n")).collect()
+    broadcast = sum(m.n for m in meta) <= BROADCAST_RULES_LIMIT
     steps = sorted({m.step_no for m in meta})
     edits = {s: sorted({m.column_name for m in meta if m.step_no == s}) for s in steps}
     gates = {s: sorted({m.gate_column for m in meta if m.step_no == s and m.gate_column}) for s in steps}
@@ -86,7 +97,7 @@ def apply_edit_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
     tracked = [g for g in gate_columns
                if all((m.gate_column in (None, g)) for m in meta if m.column_name == g)]
 
-    out = df
+    out = df.withColumn(trace, F.array().cast(TRACE_TYPE)) if trace else df
     for g in tracked:
         lineage = (df.groupBy(g).agg(F.count(F.lit(1)).alias("_n0"))
                    .withColumnRenamed(g, "_orig").withColumn("_cur", F.col("_orig")))
@@ -120,7 +131,7 @@ def apply_edit_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
         for c in edits[s]:
             step_rules = rules.where((F.col("step_no") == s) & (F.col("column_name") == c))
             counts = {g: _count_column(s, g) for g in gates[s]}
-            out = _apply_rules(out, c, step_rules, counts, broadcast)
+            out = _apply_rules(out, c, step_rules, counts, broadcast, trace)
             if c in stale:
                 stale[c] = True
     return out.drop(*[c for c in out.columns if c.startswith("_n_")])

@@ -22,14 +22,6 @@ def _long(df: DataFrame, cols: list[str], value_type: str = "double") -> DataFra
         [], cols, "column_name", "value")
 
 
-def _stack_row(row_df: DataFrame, names: list[str], fields: dict[str, list[str]]) -> DataFrame:
-    """Turn a one-row aggregate with ``<field>_<i>`` columns into one row per name."""
-    structs = [F.struct(F.lit(n).alias("column_name"), F.lit(i + 1).alias("position"),
-                        *[F.col(f"{field}_{i}").alias(field) for field in fields])
-               for i, n in enumerate(names)]
-    return row_df.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-
-
 def profile_info(df: DataFrame) -> DataFrame:
     """Per column: position, SQL type name, row count and non-null count."""
     cols = df.columns

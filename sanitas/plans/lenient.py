@@ -129,31 +129,49 @@ CASCADE_REFERENCES = [
 ]
 
 
-def cascade_remove_orphans(tables: dict[str, DataFrame],
-                           references=CASCADE_REFERENCES) -> tuple[dict[str, DataFrame], int]:
+def cascade_remove_orphans(tables: dict[str, DataFrame], references=CASCADE_REFERENCES
+                           ) -> tuple[dict[str, DataFrame], dict[str, int], dict[str, int], int]:
     """Remove rows with a dangling (or null) reference, pass after pass, until a pass
-    removes nothing; the result is the largest orphan-free subset. Each pass is
-    materialised in the checkpoint folder so plans do not grow with the pass count."""
+    removes nothing; the result is the largest orphan-free subset, whatever the order of
+    removal. Every table version is written once to the shared folder, so plans do not
+    grow with the pass count and counts are read from written tables.
+
+    Returns the reduced tables, the row counts before and after, and the pass count."""
     current = {name: cut_lineage(df) for name, df in tables.items()}
-    counts = {name: df.count() for name, df in current.items()}
+    before = _counts(current)
+    counts = dict(before)
     passes = 0
-    # Every pass only removes rows, so the loop ends after at most as many passes as
-    # there are rows; on a reference graph without cycles it ends after two.
+    # Every pass only removes rows, so the loop ends; on a reference graph without
+    # cycles the second pass finds nothing left to remove.
     while True:
         passes += 1
         removed = 0
-        for child, ckeys, parent, pkeys in references:
-            survivors = current[child].join(
-                current[parent].select(*[F.col(p).alias(c) for p, c in zip(pkeys, ckeys)]).distinct(),
-                ckeys, "left_semi").select(*current[child].columns)
-            survivors = cut_lineage(survivors)
+        for child in dict.fromkeys(c for c, _, _, _ in references):
+            survivors = current[child]
+            for c, ckeys, parent, pkeys in references:
+                if c != child:
+                    continue
+                survivors = survivors.join(
+                    current[parent].select(*[F.col(p).alias(k) for p, k in zip(pkeys, ckeys)]).distinct(),
+                    ckeys, "left_semi")
+            survivors = survivors.select(*current[child].columns)
             n = survivors.count()
-            removed += counts[child] - n
-            counts[child] = n
-            current[child] = survivors
+            if n < counts[child]:
+                removed += counts[child] - n
+                counts[child] = n
+                current[child] = cut_lineage(survivors)
         if removed == 0:
             break
-    return current, passes
+    return current, before, counts, passes
+
+
+def _counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["t"]: r["n"] for r in union.collect()}
 
 
 def lenient_checks(repaired: Repaired) -> DataFrame:

@@ -82,3 +82,16 @@ def violation_counts(inspections: DataFrame, citations: DataFrame) -> DataFrame:
     counts = citations.groupBy("inspection_id").agg(F.count(F.lit(1)).alias("violation_count"))
     return ids.join(counts, "inspection_id", "left").select(
         "inspection_id", F.coalesce(F.col("violation_count"), F.lit(0)).cast("bigint").alias("violation_count"))
+
+
+def results_by_risk(inspections: DataFrame, licensees: DataFrame, locations: DataFrame, citations: DataFrame,
+                    box=REPORT_BOX) -> DataFrame:
+    """Inspections in the box per risk level and result over the whole time span, with how
+    many were cited and the average number of citations."""
+    rows = _located_inspections(inspections, licensees, locations, box)
+    counts = citations.groupBy("inspection_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (rows.join(counts, "inspection_id", "left")
+            .groupBy("risk", "results")
+            .agg(F.count(F.lit(1)).alias("n_inspections"),
+                 F.count("_n").alias("n_with_violations"),
+                 F.avg(F.coalesce(F.col("_n"), F.lit(0))).alias("avg_violations")))

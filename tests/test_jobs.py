@@ -31,16 +31,19 @@ def _rules(folder):
                        "FROM edit_rules", data_dir(folder))
 
 
-def clean_licensees_by_hand(folder):
+def clean_licensees_by_hand(folder, hits=None):
+    """The cleaning rules applied row by row; ``hits`` collects, per rule id, how often it
+    applied and how often its gate held it back."""
+    hits = {} if hits is None else hits
     raw = [dict(zip(RAW_COLUMNS, r)) for r in _raw(folder)]
     table = [{c: r[c] for c in LICENSEE_COLUMNS} for r in raw]
     rules = _rules(folder)
     for step in sorted({r[1] for r in rules}):
         step_rules = {}
         for rid, _, col, frm, to, gcol, lo, hi in sorted(r for r in rules if r[1] == step):
-            step_rules.setdefault((col, frm), (to, gcol, lo, hi))
+            step_rules.setdefault((col, frm), (to, gcol, lo, hi, rid))
         counts = {}
-        for (_, _), (_, gcol, _, _) in step_rules.items():
+        for (_, _), (_, gcol, _, _, _) in step_rules.items():
             if gcol and gcol not in counts:
                 counts[gcol] = {}
                 for row in table:
@@ -48,11 +51,14 @@ def clean_licensees_by_hand(folder):
         new_table = []
         for row in table:
             new = dict(row)
-            for (col, frm), (to, gcol, lo, hi) in step_rules.items():
+            for (col, frm), (to, gcol, lo, hi, rid) in step_rules.items():
                 if row[col] == frm:
                     n = counts[gcol][row[gcol]] if gcol else None
-                    if gcol is None or ((lo is None or n >= lo) and (hi is None or n < hi)):
+                    applied = gcol is None or ((lo is None or n >= lo) and (hi is None or n < hi))
+                    if applied:
                         new[col] = to
+                    hit = hits.setdefault(rid, [0, 0])
+                    hit[0 if applied else 1] += 1
             new_table.append(new)
         table = new_table
     out = []
@@ -66,7 +72,10 @@ def clean_licensees_by_hand(folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_clean_licensees_matches_hand_rules(spark, folder):
-    assert_same_rows(_rows(jobs.clean_licensees(spark, data_dir(folder))), clean_licensees_by_hand(folder))
+    hits = {}
+    assert_same_rows(_rows(jobs.clean_licensees(spark, data_dir(folder))), clean_licensees_by_hand(folder, hits))
+    coverage = {r.rule_id: [r.n_applied, r.n_gated_out] for r in jobs.edit_rule_coverage(spark, data_dir(folder)).collect()}
+    assert {k: v for k, v in coverage.items() if v != [0, 0]} == hits
 
 
 def _haversine(lat1, lon1, lat2, lon2):
