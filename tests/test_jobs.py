@@ -216,3 +216,87 @@ def test_cascade_never_grows_and_keeps_parents(spark, folder):
     assert all(r.n_after <= r.n_before for r in rows.values())
     assert rows["locations"].n_after == rows["locations"].n_before
     assert rows["violations"].n_after == rows["violations"].n_before
+
+
+def _nulls_last(v):
+    return (v is None, v if v is not None else 0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_prepare_lenient_and_differences_match_hand_rules(spark, folder):
+    d = data_dir(folder)
+    t = jobs.Inputs(spark, d)
+    rows = [r.asDict() for r in t.repaired.collect()]
+    upper = {"dba_name", "aka_name", "state", "city", "address"}
+    prepared = {}
+    order = ["inspection_id", "dba_name", "aka_name", "facility_type", "address", "city", "state", "zip",
+             "latitude", "longitude"]
+    for r in rows:
+        r = {k: (v.upper() if k in upper and v is not None else v) for k, v in r.items()}
+        if None in (r["license_no"], r["address"], r["zip"]):
+            continue
+        key = tuple(_nulls_last(r[c]) for c in order)
+        if r["license_no"] not in prepared or key < prepared[r["license_no"]][0]:
+            prepared[r["license_no"]] = (key, r)
+    expected = [tuple(r[c] for c in LICENSEE_COLUMNS) for _, r in prepared.values()]
+    assert_same_rows(_rows(jobs.prepare_lenient(spark, d)), expected)
+
+    strict_rows = {r.license_no: tuple(r[a] for a in LICENSEE_ATTRIBUTES)
+                   for r in jobs.normalize_licensees(spark, d).collect()}
+    lenient_rows = {r.license_no: tuple(r[a] for a in LICENSEE_ATTRIBUTES) for r in t.lenient.licensees.collect()}
+    diffs = []
+    for lic in set(strict_rows) | set(lenient_rows):
+        s, l = lic in strict_rows, lic in lenient_rows
+        same = s and l and strict_rows[lic] == lenient_rows[lic]
+        if s != l or not same:
+            diffs.append((lic, s, l, same))
+    assert_same_rows(_rows(jobs.normalizer_differences(spark, d)), diffs)
+
+
+def _audit_by_hand(name, rows, keys, attrs, include_null):
+    null_key = sum(1 for r in rows if any(r[k] is None for k in keys))
+    groups = {}
+    for r in rows:
+        if include_null or all(r[k] is not None for k in keys):
+            groups.setdefault(tuple(r[k] for k in keys), []).append(r)
+    duplicate = sum(1 for g in groups.values() if len(g) > 1)
+    pairs = 0
+    for key, g in groups.items():
+        if any(k is None for k in key):
+            continue
+        for a in g:
+            for b in g:
+                if a is not b and any(a[x] is not None and b[x] is not None and a[x] != b[x] for x in attrs):
+                    pairs += 1
+    return {(name, "null_key"): null_key, (name, "duplicate_key"): duplicate, (name, "dependency"): pairs}
+
+
+def test_integrity_audit_matches_hand_counts(spark):
+    d = data_dir("sf0.01")
+    t = jobs.Inputs(spark, d)
+    insp = [r.asDict() for r in t.clean_insp.collect()]
+    pairs = [r.asDict() for r in t.pairs.collect()]
+    lic = [r.asDict() for r in t.repaired.collect()]
+    cites = [r.asDict() for r in t.entries.collect()]
+    locs = [dict(zip(["address", "city", "state", "zip", "latitude", "longitude"], k)) for k in
+            {tuple(r[c] for c in ["address", "city", "state", "zip", "latitude", "longitude"]) for r in lic}]
+    expected = {}
+    expected.update(_audit_by_hand("inspections", insp, ["inspection_id"],
+                                   ["license_no", "risk", "inspection_date", "inspection_type", "results"], False))
+    expected.update(_audit_by_hand("violations", pairs, ["violation_id"], ["violation_title"], False))
+    expected.update(_audit_by_hand("licensees", lic, ["license_no"], LICENSEE_ATTRIBUTES + ["longitude"], False))
+    expected.update(_audit_by_hand("locations", locs, ["address", "city", "state", "zip"], ["latitude", "longitude"],
+                                   True))
+    licenses = {r["license_no"] for r in lic if r["license_no"] is not None}
+    ids = {r["inspection_id"] for r in insp}
+    codes = {p["violation_id"] for p in pairs}
+    addr = {tuple(r[c] for c in ["address", "city", "state", "zip"]) for r in locs}
+    expected[("inspections", "orphan_license")] = sum(1 for r in insp if r["license_no"] not in licenses)
+    expected[("citations", "orphan_inspection")] = sum(1 for r in cites if r["inspection_id"] not in ids)
+    expected[("licensees", "orphan_location")] = sum(
+        1 for r in lic if None in (r["address"], r["city"], r["state"], r["zip"])
+        or tuple(r[c] for c in ["address", "city", "state", "zip"]) not in addr)
+    expected[("citations", "orphan_both")] = sum(
+        1 for r in cites if r["violation_id"] not in codes and r["inspection_id"] not in ids)
+    got = {(r.table_name, r.check_name): r.n_offending for r in jobs.integrity_audit(spark, d).collect()}
+    assert got == expected

@@ -5,6 +5,7 @@ repeated keys)."""
 import pytest
 
 from sanitas import jobs
+from sanitas.streaming import feed
 from sanitas.oracle import reference_sql
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
@@ -15,6 +16,7 @@ SQL = reference_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, name, folder):
     d = data_dir(folder)
-    actual = getattr(jobs, name)(spark, d).collect()
+    job = getattr(jobs, name, None) or getattr(feed, name)
+    actual = job(spark, d).collect()
     expected = duckdb_rows(SQL[name], d)
     assert_same_rows(actual, expected)
