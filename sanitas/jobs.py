@@ -21,7 +21,7 @@ from sanitas.operators.edits import apply_edit_rules
 from sanitas.operators.filters import any_null, filter_any_null, filter_repairable, frequency_band
 from sanitas.operators.integrity import dependency_conflicts, null_key_rows, orphans, orphans_of_all
 from sanitas.plans import audit, end_to_end, lenient, reports, repair, staging, strict, updates
-from sanitas.session import cut_lineage, fresh_dir
+from sanitas.session import cut_lineage, fresh_dir, stable_dir
 from sanitas.sources import csv as csv_io
 from sanitas.sources.landing import land
 from sanitas.sources.store import overwrite, publish
@@ -232,13 +232,12 @@ def name_variant_clusters(spark: SparkSession, d: str) -> DataFrame:
 
 def ingest_raw_inspections(spark: SparkSession, d: str) -> DataFrame:
     """Land the raw export under its declared schema; quarantine rows that do not fit."""
-    root = fresh_dir(spark, "ingest_raw_inspections")
+    root = stable_dir(spark, "ingest_raw_inspections", d)
     landed = land(read_table(spark, d, "food_inspections"), RAW_SCHEMA, required=["inspection_id"])
-    overwrite(landed.rows, f"{root}/landed")
-    overwrite(landed.quarantine, f"{root}/quarantine")
-    result = spark.read.parquet(f"{root}/landed")
-    quarantined = spark.read.parquet(f"{root}/quarantine")
-    n_landed, n_quarantined = result.count(), quarantined.count()
+    # A new version replaces the earlier run's tables atomically.
+    folder = publish({"landed": landed.rows, "quarantine": landed.quarantine}, root)
+    result = spark.read.parquet(f"{folder}/landed")
+    n_landed, n_quarantined = result.count(), spark.read.parquet(f"{folder}/quarantine").count()
     log.info("ingest_raw_inspections: read %d, landed %d, quarantined %d",
              n_landed + n_quarantined, n_landed, n_quarantined)
     return result
@@ -446,7 +445,8 @@ def repair_references(spark: SparkSession, d: str) -> DataFrame:
     """Single-pass orphan removal; writes the repaired tables, returns the inspections."""
     t = Inputs(spark, d)
     fixed = t.lenient
-    lenient.write_repaired(fixed, fresh_dir(spark, "repair_references"))
+    # Tables an earlier run already stored for this input are left untouched.
+    lenient.write_repaired(fixed, stable_dir(spark, "repair_references", d))
     return fixed.inspections
 
 
@@ -619,7 +619,8 @@ def apply_inspection_updates(spark: SparkSession, d: str) -> DataFrame:
     events = read_table(spark, d, "inspection_updates")
     merged = updates.apply_updates(t.raw, events)
     mark = updates.high_water_mark(events).first()
-    root = fresh_dir(spark, "apply_inspection_updates")
+    # A new version replaces the previous merged table atomically.
+    root = stable_dir(spark, "apply_inspection_updates", d)
     folder = publish({"food_inspections": merged}, root,
                      {"max_published_at": mark["max_published_at"], "max_update_id": mark["max_update_id"]})
     return spark.read.parquet(f"{folder}/food_inspections")

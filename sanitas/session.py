@@ -14,6 +14,7 @@ machine-local folder that other executors cannot see.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -98,6 +99,13 @@ def _ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
         sc.setCheckpointDir(path)
 
 
+def stable_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder a job keeps its outputs for one input in, the same on every rerun, so
+    that a rerun can replace (or deliberately keep) what an earlier run wrote."""
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_root(spark)}/{purpose}/input-{digest}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, never used folder under the working root for one run of one job."""
     return f"{work_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
