@@ -84,10 +84,24 @@ class Inputs:
     def entries(self) -> DataFrame:
         return cut_lineage(self.unnested.entries)
 
+    @cached_property
+    def strict_locations(self) -> strict.Checked:
+        return strict.normalize_locations(self.repaired)
+
+    @cached_property
+    def strict_licensees(self) -> strict.Checked:
+        return strict.normalize_licensees(self.repaired, self.strict_locations.table)
+
     @cached_property
     def strict(self) -> dict[str, strict.Checked]:
         return strict.build_strict(self.entries, self.repaired, self.clean_insp)
 
+    @cached_property
+    def lenient_licensees(self) -> DataFrame:
+        """Prepared licensees whose address is a lenient location (no citations needed)."""
+        return lenient.licensees_with_location(lenient.prepare_licensees(self.repaired),
+                                               lenient.lenient_locations(self.repaired))
+
     @cached_property
     def pairs(self) -> DataFrame:
         return strict.normalize_violations(self.entries).table
@@ -145,7 +159,7 @@ def check_key_dependencies(spark: SparkSession, d: str) -> DataFrame:
 def check_orphan_inspections(spark: SparkSession, d: str) -> DataFrame:
     """Cleaned inspections whose license is not in the strict licensee table."""
     t = Inputs(spark, d)
-    licensees = t.strict["licensees"].table
+    licensees = t.strict_licensees.table
     return orphans(t.clean_insp, licensees.select("license_no"), ["license_no"])
 
 
@@ -389,17 +403,15 @@ def normalize_locations(spark: SparkSession, d: str) -> DataFrame:
 def normalize_licensees(spark: SparkSession, d: str) -> DataFrame:
     """Licenses whose rows agree; validated against the strict locations."""
     t = Inputs(spark, d)
-    built = t.strict
-    table = cut_lineage(built["licensees"].table)
+    table = cut_lineage(t.strict_licensees.table)
     return _validate_and_publish(spark, "normalize_licensees", {"licensees": table},
-                                 strict.licensees_problems(table, built["locations"].table))["licensees"]
+                                 strict.licensees_problems(table, t.strict_locations.table))["licensees"]
 
 
 def normalize_inspections(spark: SparkSession, d: str) -> DataFrame:
     """Inspections of surviving licenses; validated as keyed on inspection_id."""
     t = Inputs(spark, d)
-    built = t.strict
-    licensees = cut_lineage(built["licensees"].table)
+    licensees = cut_lineage(t.strict_licensees.table)
     table = cut_lineage(strict.normalize_inspections(t.clean_insp, licensees).table)
     return _validate_and_publish(spark, "normalize_inspections", {"inspections": table},
                                  strict.inspections_problems(table, licensees))["inspections"]
@@ -408,8 +420,7 @@ def normalize_inspections(spark: SparkSession, d: str) -> DataFrame:
 def normalize_inspection_violations(spark: SparkSession, d: str) -> DataFrame:
     """Citations of surviving inspections; both references validated."""
     t = Inputs(spark, d)
-    built = t.strict
-    licensees = cut_lineage(built["licensees"].table)
+    licensees = cut_lineage(t.strict_licensees.table)
     inspections = cut_lineage(strict.normalize_inspections(t.clean_insp, licensees).table)
     table = cut_lineage(strict.normalize_inspection_violations(t.entries, inspections, t.pairs).table)
     return _validate_and_publish(spark, "normalize_inspection_violations", {"inspection_violations": table},
@@ -432,11 +443,13 @@ def normalize_strict(spark: SparkSession, d: str) -> DataFrame:
 # Lenient normalizer -----------------------------------------------------------------------
 
 def prepare_lenient(spark: SparkSession, d: str) -> DataFrame:
+    """Licensees upper-cased, with a complete key, first row per license."""
     t = Inputs(spark, d)
     return lenient.prepare_licensees(t.repaired)
 
 
 def row_index(spark: SparkSession, d: str) -> DataFrame:
+    """Unnested citations with their 0-based position, first entry of each repeated citation."""
     t = Inputs(spark, d)
     return lenient.index_citations(t.entries)
 
@@ -477,24 +490,28 @@ def normalize_lenient(spark: SparkSession, d: str) -> DataFrame:
 # Reports -----------------------------------------------------------------------------------
 
 def report_results(spark: SparkSession, d: str) -> DataFrame:
+    """Inspections in the report area and month with result, citation count, name, address, license."""
     t = Inputs(spark, d)
     t = t.lenient
     return reports.report_results(t.inspections, t.licensees, t.locations, t.citations)
 
 
 def report_violations(spark: SparkSession, d: str) -> DataFrame:
+    """Cited violations of inspections in the report area and month."""
     t = Inputs(spark, d)
     t = t.lenient
     return reports.report_violations(t.inspections, t.licensees, t.locations, t.citations, t.violations)
 
 
 def results_by_month(spark: SparkSession, d: str) -> DataFrame:
+    """Inspections in the report area per month and result, with how many were cited."""
     t = Inputs(spark, d)
     t = t.lenient
     return reports.results_by_month(t.inspections, t.licensees, t.locations, t.citations)
 
 
 def violation_citations_by_month(spark: SparkSession, d: str) -> DataFrame:
+    """Citations in the report area per month and violation code."""
     t = Inputs(spark, d)
     t = t.lenient
     return reports.violation_citations_by_month(t.inspections, t.licensees, t.locations, t.citations)
@@ -508,6 +525,7 @@ def results_by_risk(spark: SparkSession, d: str) -> DataFrame:
 
 
 def violation_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Citations per lenient inspection, 0 when it has none."""
     t = Inputs(spark, d)
     t = t.lenient
     return reports.violation_counts(t.inspections, t.citations)
@@ -516,6 +534,7 @@ def violation_counts(spark: SparkSession, d: str) -> DataFrame:
 # Audits --------------------------------------------------------------------------------------
 
 def integrity_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Offender counts of every key, dependency and reference check of the staging tables."""
     t = Inputs(spark, d)
     entries = t.entries
     return audit.integrity_audit(t.clean_insp, strict.normalize_violations(entries).table,
@@ -523,15 +542,16 @@ def integrity_audit(spark: SparkSession, d: str) -> DataFrame:
 
 
 def license_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Why each dropped license left the strict table: conflicting attributes or an incomplete address."""
     t = Inputs(spark, d)
     rows = t.repaired
     return audit.license_conflicts(rows, strict.normalize_licensees(rows).table)
 
 
 def normalizer_differences(spark: SparkSession, d: str) -> DataFrame:
+    """Licenses on which the strict and lenient licensee tables disagree."""
     t = Inputs(spark, d)
-    rows = t.repaired
-    return audit.normalizer_differences(strict.normalize_licensees(rows).table, t.lenient.licensees)
+    return audit.normalizer_differences(t.strict_licensees.table, t.lenient_licensees)
 
 
 # Profiles --------------------------------------------------------------------------------------
@@ -541,31 +561,37 @@ def _numeric_raw(t: Inputs):
 
 
 def profile_info(spark: SparkSession, d: str) -> DataFrame:
+    """Per raw column: position, type, row count and non-null count."""
     t = Inputs(spark, d)
     return prof.profile_info(t.raw)
 
 
 def profile_nulls(spark: SparkSession, d: str) -> DataFrame:
+    """Null count per raw column."""
     t = Inputs(spark, d)
     return prof.profile_nulls(t.raw)
 
 
 def profile_distinct(spark: SparkSession, d: str) -> DataFrame:
+    """Exact distinct non-null values per raw column."""
     t = Inputs(spark, d)
     return prof.profile_distinct(t.raw)
 
 
 def profile_distinct_approx(spark: SparkSession, d: str) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null values per raw column."""
     t = Inputs(spark, d)
     return prof.profile_distinct_approx(t.raw)
 
 
 def profile_date_pattern(spark: SparkSession, d: str) -> DataFrame:
+    """How many inspection dates are shaped like month/day/year."""
     t = Inputs(spark, d)
     return prof.count_matching(t.raw, "inspection_date", US_DATE_SHAPE)
 
 
 def profile_point_mismatch(spark: SparkSession, d: str) -> DataFrame:
+    """Complete rows whose point text disagrees with the coordinates at 7 decimals."""
     t = Inputs(spark, d)
     complete = t.raw.na.drop(how="any")
     lat, lon = parse_point(F.col("location"))
@@ -576,6 +602,7 @@ def profile_point_mismatch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def profile_nulls_where(spark: SparkSession, d: str) -> DataFrame:
+    """Joint missingness of the point and the address parts."""
     t = Inputs(spark, d)
     raw = t.raw
     return prof.nulls_where(raw, "location_null", F.col("location").isNull(), ["city", "state", "zip"]).unionByName(
@@ -583,30 +610,35 @@ def profile_nulls_where(spark: SparkSession, d: str) -> DataFrame:
 
 
 def profile_skew(spark: SparkSession, d: str) -> DataFrame:
+    """Bias-corrected skewness of each numeric raw column."""
     t = Inputs(spark, d)
     raw, cols = _numeric_raw(t)
     return prof.profile_skew(raw, cols)
 
 
 def profile_histogram(spark: SparkSession, d: str) -> DataFrame:
+    """Ten equal-width bins per numeric raw column, empty bins included."""
     t = Inputs(spark, d)
     raw, cols = _numeric_raw(t)
     return prof.profile_histogram(raw, cols)
 
 
 def profile_boxplot(spark: SparkSession, d: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier count per numeric raw column."""
     t = Inputs(spark, d)
     raw, cols = _numeric_raw(t)
     return prof.profile_boxplot(raw, cols)
 
 
 def profile_boxplot_approx(spark: SparkSession, d: str) -> DataFrame:
+    """Box-plot figures from approximate quartiles, for very large inputs."""
     t = Inputs(spark, d)
     raw, cols = _numeric_raw(t)
     return prof.profile_boxplot_approx(raw, cols)
 
 
 def top_values(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most frequent city values with counts and ranks."""
     t = Inputs(spark, d)
     return prof.top_values(t.raw, "city", 10).select("rank", "city", "n_rows")
 

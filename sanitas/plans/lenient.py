@@ -104,11 +104,16 @@ def repair_references(inputs: LenientInputs) -> Repaired:
                  .join(inputs.inspections.select("inspection_id").distinct(), "inspection_id", "left_semi")
                  .join(codes, "violation_id", "left_semi")
                  .select(*inputs.citations.columns))
-    licensees = inputs.licensees.join(inputs.locations.select(*ADDRESS_KEY).distinct(), ADDRESS_KEY, "left_semi").select(
-        *inputs.licensees.columns)
+    licensees = licensees_with_location(inputs.licensees, inputs.locations)
     return Repaired(inspections, citations, licensees, inputs.locations, inputs.violations)
 
 
+def licensees_with_location(licensees: DataFrame, locations: DataFrame) -> DataFrame:
+    """Licensees whose four address parts equal a location's (a null part never does)."""
+    return licensees.join(locations.select(*ADDRESS_KEY).distinct(), ADDRESS_KEY, "left_semi").select(
+        *licensees.columns)
+
+
 def write_repaired(repaired: Repaired, root: str) -> dict[str, bool]:
     """Store the repaired tables unless they already exist: an earlier run's tables are
     left untouched."""
