@@ -1,12 +1,12 @@
 """Session construction and the shared working folder.
 
-Jobs that write tables, checkpoints or stream state put them under one shared root:
+Jobs that write tables, stage outputs or stream state put them under one shared root:
 
 1. the ``sanitas.output.dir`` setting when present;
 2. otherwise the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder already set
    on the SparkContext);
 3. otherwise, only for a local-mode session, a fresh folder under the system temp
-   directory, which also becomes the session's checkpoint folder.
+   directory.
 
 On a cluster without either setting the jobs refuse to run rather than write to a
 machine-local folder that other executors cannot see.
@@ -15,7 +15,6 @@ machine-local folder that other executors cannot see.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -63,7 +62,7 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder under which jobs keep their tables, checkpoints and stream state."""
+    """The shared folder under which jobs keep their tables, stage outputs and stream state."""
     root = _conf(spark, OUTPUT_DIR_KEY)
     if root:
         return root.rstrip("/")
@@ -74,31 +73,19 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if root:
-        root = root.rstrip("/")
-        spark.conf.set(OUTPUT_DIR_KEY, root + "/sanitas")
-        _ensure_checkpoint_dir(spark, root)
-        return root + "/sanitas"
-    master = spark.sparkContext.master or ""
+        root = root.rstrip("/") + "/sanitas"
+        spark.conf.set(OUTPUT_DIR_KEY, root)
+        return root
+    master = _conf(spark, "spark.master") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "Set spark.checkpoint.dir (or sanitas.output.dir) to a shared folder; "
             "jobs will not write to a machine-local folder on a cluster.")
     root = tempfile.mkdtemp(prefix="sanitas-")
     spark.conf.set(OUTPUT_DIR_KEY, root)
-    _ensure_checkpoint_dir(spark, os.path.join(root, "checkpoints"))
     return root
 
 
-def _ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    sc = spark.sparkContext
-    try:
-        current = sc.getCheckpointDir()
-    except Exception:
-        current = None
-    if not current:
-        sc.setCheckpointDir(path)
-
-
 def stable_dir(spark: SparkSession, purpose: str, source: str) -> str:
     """The folder a job keeps its outputs for one input in, the same on every rerun, so
     that a rerun can replace (or deliberately keep) what an earlier run wrote."""
@@ -115,10 +102,13 @@ def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core. A large input already has many file
     splits and is returned unchanged; a small file with few row groups would otherwise
     run every narrow step of a job on one or two cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the partitioning are left to the planner.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
