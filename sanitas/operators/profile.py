@@ -53,12 +53,23 @@ def profile_distinct(df: DataFrame) -> DataFrame:
 
 
 def profile_distinct_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values per column, in one pass."""
+    """HyperLogLog++ estimates of distinct non-null values per column, in one pass.
+
+    Each value is reduced to a 64-bit hash (doubles first normalised so that -0.0 equals
+    0.0), the columns are unpivoted into (column_name, hash) rows, and one estimator per
+    column name is aggregated; one aggregation over many wide estimator buffers would be
+    far slower."""
+    def hashed(name):
+        c = F.col(name)
+        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        return F.when(c.isNotNull(), F.xxhash64(c)).alias(name)
     cols = df.columns
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"n_{i}") for i, c in enumerate(cols)])
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n_{i}").cast("bigint").alias("n_distinct_approx"))
-               for i, c in enumerate(cols)]
-    return agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    long = df.select(*[hashed(c) for c in cols]).unpivot([], cols, "column_name", "value")
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct_approx"))
+    every = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return every.join(est, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("n_distinct_approx"), F.lit(0)).cast("bigint").alias("n_distinct_approx"))
 
 
 def count_matching(df: DataFrame, col: str, pattern: str) -> DataFrame:
