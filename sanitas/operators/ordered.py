@@ -58,22 +58,34 @@ def rank_index(df: DataFrame, order_cols: list[str], name: str = "index",
 def fill_down(df: DataFrame, col: str, order_cols: list[str], out: str | None = None,
               n_parts: int | None = None) -> DataFrame:
     """Replace each null of ``col`` with the nearest earlier non-null value in
-    ``order_cols`` order; a null with no earlier value stays null."""
+    ``order_cols`` order; a null with no earlier value stays null. Among rows that tie on
+    ``order_cols``, non-null values come first.
+
+    Repeated (order key, value) rows are collapsed before the range partitioning, so a
+    key repeated on many rows cannot overload one range; the filled values are joined
+    back to every row."""
     out = out or col
-    keys = _sort_keys(order_cols)
-    ranged = _ranged(df, order_cols, n_parts)
-    running = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = (ranged.withColumn("_filled", F.last(col, ignorenulls=True).over(running))
-              .withColumn("_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*keys))))
+    keys = order_cols + [col]
+    distinct = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
+    knames = [f"_k{i}" for i in range(len(keys))]
+    ranged = _ranged(distinct, knames, n_parts)
+    ksort = _sort_keys(knames)
+    vcol = knames[-1]
+    running = Window.partitionBy("_range").orderBy(*ksort).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = (ranged.withColumn("_filled", F.last(vcol, ignorenulls=True).over(running))
+              .withColumn("_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*ksort))))
     # One row per range with its last non-null value (null when it has none).
     lasts = ranged.groupBy("_range").agg(
-        F.max(F.when(F.col(col).isNotNull(), F.struct(F.col("_pos"), F.col(col).alias("_v")))).alias("_last"))
+        F.max(F.when(F.col(vcol).isNotNull(), F.struct(F.col("_pos"), F.col(vcol).alias("_v")))).alias("_last"))
     incoming = lasts.withColumn(
         "_carry", F.last(F.col("_last._v"), ignorenulls=True).over(
             Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).select("_range", "_carry")
-    return (ranged.join(F.broadcast(incoming), "_range", "left")
-            .withColumn(out, F.coalesce(F.col("_filled"), F.col("_carry")))
-            .drop("_range", "_filled", "_pos", "_carry"))
+    filled = (ranged.join(F.broadcast(incoming), "_range", "left")
+              .select(*knames, F.coalesce(F.col("_filled"), F.col("_carry")).alias("_out")))
+    cond = [F.col(k).eqNullSafe(F.col(kn)) for k, kn in zip(keys, knames)]
+    joined = df.join(filled, cond, "inner")
+    return joined.select(*[c for c in df.columns if c != out], F.col("_out").alias(out)) if out != col else \
+        joined.select(*[F.col("_out").alias(c) if c == col else F.col(c) for c in df.columns])
 
 
 def first_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:

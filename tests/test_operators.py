@@ -106,6 +106,11 @@ def test_fill_down_across_ranges(spark):
     df = spark.createDataFrame(rows, "o int, v string")
     got = [r.f for r in fill_down(df, "v", ["o"], out="f", n_parts=4).orderBy("o").collect()]
     assert got == [None, "a", "a", "a", "b", "b", "b", "b", "b", "c", "c"]
+    # Repeated keys: copies of one row, and a tie of a null with a value (the value first).
+    rows = [(1, "a")] * 5 + [(2, None)] * 4 + [(3, None), (3, "z"), (4, None)]
+    df = spark.createDataFrame(rows, "o int, v string")
+    got = sorted((r.o, r.f) for r in fill_down(df, "v", ["o"], out="f", n_parts=3).collect())
+    assert got == sorted([(1, "a")] * 5 + [(2, "a")] * 4 + [(3, "z"), (3, "z"), (4, "z")])
 
 
 def test_rows_before_and_rank_index_match_brute_force(spark):
