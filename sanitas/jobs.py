@@ -660,4 +660,5 @@ def apply_inspection_updates(spark: SparkSession, d: str) -> DataFrame:
 
 def run_end_to_end(spark: SparkSession, d: str) -> DataFrame:
     """Raw export to five validated tables, restartable and published all or nothing."""
-    return end_to_end.run_pipeline(spark, d)
+    # The run folder is fixed per input, so calling the job again resumes the same run.
+    return end_to_end.run_pipeline(spark, d, root=stable_dir(spark, "run_end_to_end", d))

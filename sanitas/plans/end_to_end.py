@@ -29,11 +29,14 @@ def _stage(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def run_pipeline(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def run_pipeline(spark: SparkSession, data_dir: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
     """Run (or resume) the workflow; returns one row per published table with its row
-    count, key and foreign-key violation counts and whether the set was published."""
-    run_id = run_id or uuid.uuid4().hex[:12]
-    root = f"{work_root(spark)}/run_end_to_end/{run_id}"
+    count, key and foreign-key violation counts and whether the set was published.
+
+    ``root`` (or ``run_id`` under the working root) names the run folder; running again
+    with the same folder resumes after the last completed stage."""
+    if root is None:
+        root = f"{work_root(spark)}/run_end_to_end/{run_id or uuid.uuid4().hex[:12]}"
 
     raw = _stage(spark, root, "raw", lambda: updates.apply_updates(
         read_raw(spark, data_dir), read_table(spark, data_dir, "inspection_updates")))

@@ -300,3 +300,17 @@ def test_integrity_audit_matches_hand_counts(spark):
         1 for r in cites if r["violation_id"] not in codes and r["inspection_id"] not in ids)
     got = {(r.table_name, r.check_name): r.n_offending for r in jobs.integrity_audit(spark, d).collect()}
     assert got == expected
+
+
+def test_end_to_end_resumes_and_publishes_all_or_nothing(spark, tmp_path):
+    from sanitas.plans.end_to_end import run_pipeline
+    from sanitas.sources.store import current_version
+    d = data_dir("sf0.01")
+    root = str(tmp_path / "run")
+    first = {r.table_name: r for r in run_pipeline(spark, d, root=root).collect()}
+    assert set(first) == {"violations", "locations", "licensees", "inspections", "inspection_violations"}
+    ok = all(r.n_key_violations == 0 and r.n_fk_violations == 0 for r in first.values())
+    assert all(r.published == ok for r in first.values())
+    assert (current_version(spark, root + "/published") is not None) == ok
+    again = {r.table_name: r for r in run_pipeline(spark, d, root=root).collect()}
+    assert {k: tuple(v) for k, v in again.items()} == {k: tuple(v) for k, v in first.items()}
