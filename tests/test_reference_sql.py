@@ -20,3 +20,12 @@ def test_job_matches_reference_sql(spark, name, folder):
     actual = job(spark, d).collect()
     expected = duckdb_rows(SQL[name], d)
     assert_same_rows(actual, expected)
+
+
+# The report area and month hold rows only in the larger tables.
+@pytest.mark.parametrize("name", ["report_results", "report_violations"])
+def test_reports_match_reference_sql_where_the_area_has_rows(spark, name):
+    d = data_dir("sf0.1")
+    actual = getattr(jobs, name)(spark, d).collect()
+    assert actual
+    assert_same_rows(actual, duckdb_rows(SQL[name], d))
