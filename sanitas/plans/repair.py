@@ -155,9 +155,13 @@ def repair_locations_from_responses(rows: DataFrame, responses: DataFrame) -> Da
     cols = rows.columns
     intact = rows.where(~damaged())
     todo = rows.where(damaged()).withColumn("_query", F.when(forward_eligible(), query_text()))
-    answers = geocode_from_responses(responses).select(F.col("query_address").alias("_query"), "latitude", "longitude")
+    # Answers to a missing query text or point must not match rows that have none.
+    answers = (geocode_from_responses(responses).where(F.col("query_address").isNotNull())
+               .select(F.col("query_address").alias("_query"), "latitude", "longitude"))
     todo = fill_from(todo, answers, ["_query"], {"latitude": "latitude", "longitude": "longitude"}).select(*cols)
-    places = reverse_geocode_from_responses(responses).select(
-        F.col("query_latitude").alias("latitude"), F.col("query_longitude").alias("longitude"), "city", "zip")
+    places = (reverse_geocode_from_responses(responses)
+              .where(F.col("query_latitude").isNotNull() & F.col("query_longitude").isNotNull())
+              .select(F.col("query_latitude").alias("latitude"), F.col("query_longitude").alias("longitude"),
+                      "city", "zip"))
     todo = fill_from(todo, places, ["latitude", "longitude"], {"city": "city", "zip": "zip"})
     return intact.unionByName(todo)
