@@ -242,3 +242,17 @@ def test_reshape_steps_and_recipe(spark):
         lambda d: remove_rows(d, F.col("v").isNull()),
     ])
     assert sorted((r.k, r.v) for r in recipe.collect()) == [(1, "a | b|c"), (3, "X.Y.Z")]
+
+
+def test_child_counts_and_constraint_enforcers(spark):
+    from sanitas.operators.integrity import enforce_primary_key, foreign_key_violations, not_null_violations
+    from sanitas.operators.relational import count_children, distinct_counted
+    parent = spark.createDataFrame([(1,), (2,), (3,)], "k int")
+    child = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "w"), (9, "v")], "k int, v string")
+    assert sorted((r.k, r.n) for r in count_children(parent, child, "k", "n").collect()) == [(1, 2), (2, 0), (3, 1)]
+    assert sorted((r.v, r.n_rows) for r in distinct_counted(child, ["v"]).collect())[:2] == [("v", 1), ("w", 1)]
+    check = enforce_primary_key(child, ["k"])
+    assert (check.n_null_key_rows, check.n_duplicate_keys, check.ok) == (1, 1, False)
+    # A reference with a null part is exempt from the foreign-key check; 9 has no parent.
+    assert [r.k for r in foreign_key_violations(child, parent, ["k"]).collect()] == [9]
+    assert not_null_violations(child, ["k", "v"]).first().asDict() == {"k": 1, "v": 0}
