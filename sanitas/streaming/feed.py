@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sanitas.functions.parse import us_or_iso_date
 from sanitas.plans import staging, updates
 from sanitas.session import fresh_dir
-from sanitas.sources.store import current_version, publish, read_published
 from sanitas.sources.tables import RAW_COLUMNS, read_raw
 
 LATE_AFTER_DAYS = 30
@@ -45,24 +44,31 @@ def _run(query_builder, checkpoint: str):
 
 
 def ingest_updates(spark: SparkSession, base: DataFrame, feed_path: tuple[str, str], root: str) -> DataFrame:
-    """Merge the streamed feed into ``base``. The winning event per inspection is kept in
-    a published table that each batch replaces atomically; the result is ``base`` with
-    the winners applied, equal to the batch merge of the whole feed."""
+    """Merge the streamed feed into ``base``; the result equals the batch merge of the
+    whole feed.
+
+    Each micro-batch writes only the winning events of its own rows into a folder named
+    after its batch id, so a batch costs work in proportion to its size, and a replayed
+    batch overwrites its own folder. Because the winner is a maximum, the current winner
+    per inspection is the maximum over all batch folders, computed when the table is read."""
     winners_root = f"{root}/winners"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        done = current_version(spark, winners_root)
-        if done is not None and int(done["batch_id"]) >= batch_id:
-            return
-        previous = read_published(spark, winners_root, "winners") if done is not None else None
-        merged = updates.merge_winners(previous, batch)
-        publish({"winners": merged}, winners_root, {"batch_id": batch_id})
-
-    stream = feed_stream(spark, *feed_path)
-    _run(stream.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    if current_version(spark, winners_root) is None:
+        updates.winners(batch).write.mode("overwrite").parquet(f"{winners_root}/batch={batch_id}")
+
+    _run(feed_stream(spark, *feed_path).writeStream.foreachBatch(merge), f"{root}/checkpoint")
+    if not _has_batches(spark, winners_root):
         return base.select(*RAW_COLUMNS)
-    return updates.apply_winners(base, read_published(spark, winners_root, "winners"))
+    return updates.apply_winners(base, updates.winners(spark.read.parquet(winners_root).drop("batch")))
+
+
+def _has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether any micro-batch has written under ``path`` yet."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
 
 
 def unnest_feed(spark: SparkSession, feed_path: tuple[str, str], root: str) -> DataFrame:
