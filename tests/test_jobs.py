@@ -314,3 +314,30 @@ def test_end_to_end_resumes_and_publishes_all_or_nothing(spark, tmp_path):
     assert (current_version(spark, root + "/published") is not None) == ok
     again = {r.table_name: r for r in run_pipeline(spark, d, root=root).collect()}
     assert {k: tuple(v) for k, v in again.items()} == {k: tuple(v) for k, v in first.items()}
+
+
+def _fingerprint(name):
+    import unicodedata
+    bare = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c)).lower()
+    kept = "".join(c for c in bare if c.isalnum() or c.isspace())
+    return " ".join(sorted(set(kept.split())))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_name_variant_clusters_match_python(spark, folder):
+    counts = {}
+    for (name,) in duckdb_rows("SELECT dba_name FROM food_inspections WHERE dba_name IS NOT NULL", data_dir(folder)):
+        counts[name] = counts.get(name, 0) + 1
+    clusters = {}
+    for name, n in counts.items():
+        clusters.setdefault(_fingerprint(name), []).append((name, n))
+    expected = []
+    for fp, names in clusters.items():
+        if len(names) >= 2:
+            top = min(names, key=lambda x: (-x[1], x[0]))[0]
+            expected.append((fp, len(names), sum(n for _, n in names), sorted(x for x, _ in names), top))
+    got = [(r.fingerprint, r.n_variants, r.n_rows, list(r.variants), r.most_common)
+           for r in jobs.name_variant_clusters(spark, data_dir(folder)).collect()]
+    assert sorted(got) == sorted(expected)
+    # Case, accents and punctuation never split a cluster.
+    assert _fingerprint("Café  Rio, Inc.") == _fingerprint("CAFE RIO INC")
