@@ -20,7 +20,7 @@ from sanitas.operators import profile as prof
 from sanitas.operators.edits import apply_edit_rules
 from sanitas.operators.filters import any_null, filter_any_null, filter_repairable, frequency_band
 from sanitas.operators.integrity import dependency_conflicts, null_key_rows, orphans, orphans_of_all
-from sanitas.plans import audit, end_to_end, lenient, reports, repair, staging, strict, updates
+from sanitas.plans import audit, end_to_end, history, lenient, reports, repair, staging, strict, updates
 from sanitas.session import cut_lineage, fresh_dir, stable_dir
 from sanitas.sources import csv as csv_io
 from sanitas.sources.landing import land
@@ -524,6 +524,14 @@ def results_by_risk(spark: SparkSession, d: str) -> DataFrame:
     return reports.results_by_risk(lt.inspections, lt.licensees, lt.locations, lt.citations)
 
 
+def licensee_history(spark: SparkSession, d: str) -> DataFrame:
+    """Per license, the inspection records where its name, address or risk level changed
+    from the previous record (and its first record): when a license changed hands, moved
+    or was re-rated."""
+    t = Inputs(spark, d)
+    return history.licensee_history(history.history_records(t.raw, t.rules))
+
+
 def violation_counts(spark: SparkSession, d: str) -> DataFrame:
     """Citations per lenient inspection, 0 when it has none."""
     t = Inputs(spark, d)

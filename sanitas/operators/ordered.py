@@ -102,3 +102,28 @@ def first_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> Data
     packed = F.struct(*order_fields, F.struct(*[F.col(c) for c in others]).alias("_row"))
     best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
+def previous_row(df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "prev_",
+                 n_parts: int | None = None) -> DataFrame:
+    """Add ``prefix + c`` for each of ``value_cols``: its value on the previous row in
+    ``order_cols`` order (ascending, nulls last), null on the first row. Rows must be
+    unique on ``order_cols``.
+
+    Inside each range the previous row comes from a window; the first row of a range
+    takes the last row of the nearest earlier non-empty range from a table with one row
+    per range."""
+    ranged = _ranged(df, order_cols, n_parts)
+    local = Window.partitionBy("_range").orderBy(*_sort_keys(order_cols))
+    ranged = ranged.withColumn("_pos", F.row_number().over(local))
+    for c in value_cols:
+        ranged = ranged.withColumn(f"_lag_{c}", F.lag(c).over(local))
+    lasts = ranged.groupBy("_range").agg(
+        F.max(F.struct(F.col("_pos"), *[F.col(c).alias(f"_v{i}") for i, c in enumerate(value_cols)])).alias("_last"))
+    incoming = lasts.withColumn("_carry", F.lag("_last").over(Window.orderBy("_range"))).select("_range", "_carry")
+    joined = ranged.join(F.broadcast(incoming), "_range", "left")
+    first = F.col("_pos") == 1
+    out = joined.select(*df.columns, *[
+        F.when(first, F.col(f"_carry._v{i}")).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
+        for i, c in enumerate(value_cols)])
+    return out

@@ -13,9 +13,10 @@ from sanitas.functions.parse import US_DATE_SHAPE, license_number, us_or_iso_dat
 from sanitas.operators.edits import apply_edit_rules
 from sanitas.operators.geo import nearest_within
 from sanitas.operators.integrity import dependency_conflicts, orphans, orphans_of_all
-from sanitas.operators.ordered import fill_down, first_per_key, rank_index, rows_before
+from sanitas.operators.ordered import fill_down, first_per_key, previous_row, rank_index, rows_before
 from sanitas.operators.profile import profile_boxplot, profile_histogram, profile_skew
 from sanitas.operators.relational import consistent_entities
+from sanitas.plans.history import HISTORY_COLUMNS, comparison_key, licensee_history
 from tests.conftest import assert_same_rows
 
 RULE_SCHEMA = ("rule_id long, step_no int, column_name string, from_value string, to_value string, "
@@ -256,3 +257,65 @@ def test_child_counts_and_constraint_enforcers(spark):
     # A reference with a null part is exempt from the foreign-key check; 9 has no parent.
     assert [r.k for r in foreign_key_violations(child, parent, ["k"]).collect()] == [9]
     assert not_null_violations(child, ["k", "v"]).first().asDict() == {"k": 1, "v": 0}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_previous_row_matches_a_sorted_scan(spark, parts):
+    rng = random.Random(11)
+    rows = [(k, i, rng.choice(["a", "b", None])) for k in [1, 2, None] for i in range(rng.randint(0, 9))]
+    rows.append((3, None, "z"))
+    df = spark.createDataFrame(rows, "k long, i long, v string")
+    out = previous_row(df, ["k", "i"], ["k", "v"], n_parts=parts).collect()
+    # Ascending with nulls last, as the operator orders rows.
+    ordered = sorted(rows, key=lambda r: tuple((x is None, x if x is not None else 0) for x in r[:2]))
+    expected = [(r[0], r[1], r[2], p[0] if p else None, p[2] if p else None)
+                for r, p in zip(ordered, [None] + ordered[:-1])]
+    assert_same_rows([tuple(r) for r in out], expected)
+
+
+def _history_brute_force(records):
+    def key(v):
+        return " ".join(v.split()).upper() if v is not None else None
+    order = sorted(set(records), key=lambda r: tuple((x is None, x if x is not None else "") if isinstance(x, str) or x is None
+                                                      else (False, x) for x in r))
+    out, prev, period = [], None, 0
+    for r in order:
+        lic, day, iid, name, addr, risk = r
+        if prev is None or prev[0] != lic:
+            change, period = "first", 0
+        else:
+            diffs = [c for c, a, b in zip(["dba_name", "address", "risk"], prev[3:], r[3:]) if key(a) != key(b)]
+            change = ",".join(diffs) or None
+        if change:
+            period += 1
+            out.append((lic, iid, day, name, addr, risk, change, period))
+        prev = r
+    return out
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_licensee_history_matches_brute_force(spark, parts):
+    d = dt.date
+    records = [
+        # A license that moves and is re-rated, with a repeated row and a re-typed name.
+        (7, d(2010, 1, 5), 1, "Cafe Uno", "1 MAIN ST", "Risk 1 (High)"),
+        (7, d(2010, 1, 5), 1, "Cafe Uno", "1 MAIN ST", "Risk 1 (High)"),
+        (7, d(2010, 2, 5), 2, "CAFE  UNO ", "1 MAIN ST", "Risk 1 (High)"),
+        (7, d(2010, 3, 5), 3, "CAFE UNO", "9 ELM ST", "Risk 1 (High)"),
+        (7, d(2010, 3, 5), 4, "CAFE UNO", "9 ELM ST", None),
+        (7, None, 5, "NEW OWNER", "9 ELM ST", None),
+        # The same inspection id under two licenses; a license seen once.
+        (8, d(2011, 6, 1), 4, "B", None, "Risk 2 (Medium)"),
+        (9, d(2011, 6, 1), 6, None, None, None),
+    ] + [(10, d(2012, 1, 1) + dt.timedelta(days=i), 100 + i, "HOT" if i < 20 else "HOT 2", "X", "Risk 3 (Low)")
+         for i in range(40)]
+    df = spark.createDataFrame(records, "license_no long, inspection_date date, inspection_id long, "
+                                        "dba_name string, address string, risk string")
+    out = licensee_history(df, n_parts=parts)
+    assert out.columns == HISTORY_COLUMNS
+    assert_same_rows([tuple(r) for r in out.collect()], _history_brute_force(records))
+
+
+def test_comparison_key_ignores_case_and_spacing(spark):
+    df = spark.createDataFrame([(" Cafe\tUno  ",), ("CAFE UNO",), (None,)], "v string")
+    assert [r.k for r in df.select(comparison_key(F.col("v")).alias("k")).collect()] == ["CAFE UNO", "CAFE UNO", None]
