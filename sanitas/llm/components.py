@@ -1,0 +1,36 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sanitas.session import cut_lineage
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``edges`` has longs u and v. Returns every node that has a link, with the smallest
+    node of its component: node, root.
+
+    Alternates the large-star and small-star steps, which link nodes ever closer to the
+    smallest one they know of, until nothing changes; that takes a number of steps that
+    grows with the logarithm of the component size. Each step is written, so a lost
+    executor costs one step at most."""
+    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u <> v").distinct()
+    edges = cut_lineage(edges, "components")
+    before, now = None, _state(edges)
+    while before != now:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.where("u <> v").distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = cut_lineage(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "components")
+        before, now = now, _state(edges)
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
