@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Values that a broadcast side may hold in all; at 16 bytes a value, about 32 MB.
-BROADCAST_VALUES = 2_000_000
+from sanitas.session import cut_lineage
+
+#: Values that a broadcast side may hold in all; at 10 to 16 bytes a value, about 50 MB.
+BROADCAST_VALUES = 4_000_000
 
 
 def join_checked(big: DataFrame, side: DataFrame, on: list[str], how: str, values: Column | None = None) -> DataFrame:
@@ -18,3 +20,11 @@ def join_checked(big: DataFrame, side: DataFrame, on: list[str], how: str, value
     """
     held = side.agg(F.coalesce(F.sum(F.lit(1) if values is None else values + 1), F.lit(0))).first()[0]
     return big.join(F.broadcast(side) if held <= BROADCAST_VALUES else side, on, how)
+
+
+def recurring(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The values of ``keys`` that more than one row has. They are written, so that a join
+    to them reads two plain shuffles, of which Spark can split the partitions of a value
+    that very many rows have."""
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return cut_lineage(counted.where("_rows > 1").select(*keys), "recurring")

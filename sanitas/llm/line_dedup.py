@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sanitas.llm.joins import join_checked
+from sanitas.llm.joins import join_checked, recurring
 from sanitas.session import cut_lineage
 
 
 def _recurring(runs: DataFrame) -> DataFrame:
     """The runs whose name (a, b) occurs more than once."""
-    known = runs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("a", "b")
-    return cut_lineage(runs.join(known, ["a", "b"]), "lines")
+    return cut_lineage(runs.join(recurring(runs, ["a", "b"]), ["a", "b"]), "lines")
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:

@@ -6,13 +6,22 @@ Each function takes the session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sanitas.llm.decontamination import benchmark_hits
+from sanitas.llm.extraction import extract_pages
+from sanitas.llm.language import held_out, predict, train
 from sanitas.llm.line_dedup import remove_repeated_lines
+from sanitas.llm.mixing import mix
 from sanitas.llm.passage_dedup import remove_repeated_passages
 from sanitas.llm.simhash import near_duplicates
 from sanitas.llm.substring_dedup import remove_repeated_bytes
+from sanitas.llm.token_shards import write_token_shards
+from sanitas.llm.vector_search import top_k
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +51,49 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle=3, max_distance=2)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document; ``held_out`` ones took no part in training."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out())
+    model = train(docs.where("NOT held_out AND doc_id IS NOT NULL"))
+    return predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every vector whose id 20 divides."""
+    return top_k(_table(spark, data_dir, "embeddings"), k=20, every=20)
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_pages(_table(spark, data_dir, "pages"))
+
+
+#: Shares of the training mixture by domain and language: English is half of it. Sources
+#: have equal shares of their language.
+MIXTURE = {("src", "en"): 6.0, ("src", "de"): 2.0, ("src", "fr"): 2.0, ("src", "es"): 2.0}
+
+
+def mixed(docs: DataFrame, max_epochs: int = 2) -> DataFrame:
+    """``docs`` (with lang and source) in the shares of the training mixture. A source's
+    name is that of its domain and a number."""
+    levels = {"domain": F.regexp_extract("source", r"^\D*", 0), "lang": F.col("lang"), "source": F.col("source")}
+    return mix(docs, levels, MIXTURE, budget_share=0.9, max_epochs=max_epochs)
+
+
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of each epoch of the training mixture."""
+    return mixed(_table(spark, data_dir, "documents")).select("doc_id", "lang", "source", "epoch")
+
+
+def sharded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the shards of ``docs`` and list their sequences. The vocabulary lies in the
+    folder ``tokenizer_dir``, by default the one that TOKENIZER_DIR names."""
+    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    return write_token_shards(docs, vocabulary)
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token sequences of all documents and where in which shard they stand."""
+    return sharded(_table(spark, data_dir, "documents"))

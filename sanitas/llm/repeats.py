@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanitas.llm.joins import join_checked
+from sanitas.llm.joins import join_checked, recurring
 from sanitas.session import cut_lineage
 
 #: Bytes of text that one step of numpy work covers; a longer text is one step of its own.
@@ -55,12 +55,14 @@ class Units:
 class Windows:
     """``width`` units a window. The priority of a unit may depend on ``reach`` units on
     either side of it; anchors are looked for in ``zone`` units from the first whose
-    surroundings lie in the window."""
+    surroundings lie in the window. With ``block``, so many neighbouring windows are first
+    compared by what they have in common, before each is on its own."""
 
     cut: Callable[[list[bytes]], Units]
     width: int
     reach: int
     zone: int
+    block: int = 0
 
     def __post_init__(self):
         if self.zone < 1 or self.zone + 2 * self.reach > self.width:
@@ -133,45 +135,60 @@ def _cores(w: Windows, with_span: bool):
                 base = u.first[text]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (core, span[:, 0], span[:, 1], ids[row + text], versions[row + text],
-                                           (low - base).astype(np.int32), (high - base).astype(np.int32))],
-                    ["core", "a", "b", "id", "version", "low", "high"])
+                                           *((x - base).astype(np.int32) for x in (low, high, anchor)))],
+                    ["core", "a", "b", "id", "version", "low", "high", "at"])
     return run
 
 
-def _open_windows(w: Windows):
+def _expanded(spans: pa.Array, row: int, n: int, step: int) -> tuple[np.ndarray, ...]:
+    """The window starts of all ``open`` ranges of n texts, in blocks of ``step`` that are
+    counted from the anchor: text, first and last start, what is left to the block's end
+    on the right, anchor and count."""
+    held = [(t, x["low"], x["high"], x["at"], x["n"]) for t in range(n) for x in spans[row + t].as_py()]
+    t, low, high, at, times = np.array(held, np.int64).T
+    near, far = (at - high) // step, (at - low) // step
+    blocks = far - near + 1
+    t, low, high, at, times = (np.repeat(x, blocks) for x in (t, low, high, at, times))
+    k = np.arange(blocks.sum()) + np.repeat(near - np.cumsum(blocks) + blocks, blocks)
+    return t, np.maximum(low, at - k * step - step + 1), np.minimum(high, at - k * step), at - k * step, at, times
+
+
+def _open(w: Windows, step: int):
+    """Hashes of the open windows; with a step over 1, of what each block of them shares."""
     def run(batches):
         for batch in batches:
             ids, versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
-            spans = batch.column("open")
             for row, texts in _steps(batch):
                 u = w.cut(texts)
-                held = [(t, x["low"], x["high"], x["n"]) for t in range(len(texts)) for x in spans[row + t].as_py()]
-                t, low, high, n = np.array(held, np.int64).T
-                length = high - low + 1
-                text, times = np.repeat(t, length), np.repeat(n, length)
-                start = np.arange(length.sum()) + np.repeat(low - np.cumsum(length) + length, length)
-                unit = start + u.first[text]
-                found = _hash128(u.data, u.starts[unit], u.ends[unit + w.width - 1])
+                text, low, high, top, at, times = _expanded(batch.column("open"), row, len(texts), step)
+                unit = top + u.first[text]
+                found = _hash128(u.data, u.starts[unit], u.ends[unit + w.width - step])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (found[:, 0], found[:, 1], ids[row + text], versions[row + text], start.astype(np.int32), times)],
-                    ["a", "b", "id", "version", "low", "n"])
+                    [pa.array(x) for x in (found[:, 0], found[:, 1], ids[row + text], versions[row + text],
+                                           *(x.astype(np.int32) for x in (low, high, at)), times)],
+                    ["a", "b", "id", "version", "low", "high", "at", "n"])
     return run
 
 
+def _opened(docs: DataFrame, heads: DataFrame, w: Windows, step: int) -> DataFrame:
+    heads = cut_lineage(heads.groupBy("id", "version").agg(F.collect_list(F.struct("low", "high", "at", "n")).alias("open")), "repeats")
+    return cut_lineage(join_checked(docs, heads, ["id", "version"], "inner", 4 * F.size("open")).mapInArrow(
+        _open(w, step), "a long, b long, id long, version int, low int, high int, at int, n long"), "repeats")
+
+
 def with_repeats(docs: DataFrame, w: Windows, later_only: bool) -> DataFrame:
-    """``docs`` (doc_id, text) with ``id``, ``version`` and ``repeats``: the ranges
-    (low, high) of window starts that repeat, null where there are none.
+    """``docs`` (doc_id, text) with ``repeats``: the ranges (low, high) of window
+    starts that repeat, null where there are none.
 
     With ``later_only`` the first occurrence by (doc_id, start) doesn't count. Rows that
     agree on doc_id are told apart by their text."""
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.hash("text").alias("version"))
-    repeated = (docs.mapInArrow(_cores(w, False), "core long").groupBy("core")
-                .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"))
-    spans = docs.mapInArrow(_cores(w, True), "core long, a long, b long, id long, version int, low int, high int")
+    repeated = recurring(docs.mapInArrow(_cores(w, False), "core long"), ["core"])
+    spans = docs.mapInArrow(_cores(w, True), "core long, a long, b long, id long, version int, low int, high int, at int")
     spans = cut_lineage(spans.join(repeated, "core"), "repeats")
 
     # Equal spans are a class, which its first member stands for.
-    place = F.struct("id", "low", "high", "version")
+    place = F.struct("id", "low", "high", "version", "at")
     classes = cut_lineage(spans.groupBy("a", "b").agg(
         F.first("core").alias("core"), F.count(F.lit(1)).alias("n"), F.min(place).alias("head")), "repeats")
     several = classes.where("n > 1").select("a", "b", "head")
@@ -180,12 +197,11 @@ def with_repeats(docs: DataFrame, w: Windows, later_only: bool) -> DataFrame:
         whole = whole.where(place > F.col("head"))
 
     # Where spans differ but share their core, some of their windows may still be equal.
-    shared = classes.groupBy("core").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select("core")
-    heads = classes.join(shared, "core").select("n", "head.*").groupBy("id", "version").agg(
-        F.collect_list(F.struct("low", "high", "n")).alias("open"))
-    heads = cut_lineage(heads, "repeats")
-    windows = cut_lineage(join_checked(docs, heads, ["id", "version"], "inner", 3 * F.size("open")).mapInArrow(
-        _open_windows(w), "a long, b long, id long, version int, low int, n long"), "repeats")
+    heads = classes.join(recurring(classes, ["core"]), "core").select("n", "head.*")
+    if w.block:
+        blocks = _opened(docs, heads, w, w.block)
+        heads = blocks.join(recurring(blocks, ["a", "b"]), ["a", "b"])
+    windows = _opened(docs, heads, w, 1)
     if later_only:
         known = windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("seen"), F.min(F.struct("id", "low")).alias("head")).where("seen > 1")
         single = windows.join(known, ["a", "b"]).where(F.struct("id", "low") > F.col("head"))
@@ -194,8 +210,13 @@ def with_repeats(docs: DataFrame, w: Windows, later_only: bool) -> DataFrame:
         single = windows.where("n = 1").join(known, ["a", "b"])
     single = single.select("id", "version", "low", F.col("low").alias("high"))
     found = whole.select("id", "version", "low", "high").union(single)
-    found = cut_lineage(found.groupBy("id", "version").agg(F.collect_set(F.struct("low", "high")).alias("repeats")), "repeats")
-    return join_checked(docs, found, ["id", "version"], "left", 2 * F.size("repeats"))
+    # The ranges don't overlap. Where one ends just before the next, they become one.
+    found = found.groupBy("id", "version").agg(F.collect_set("low").alias("low"), F.collect_set("high").alias("high"))
+    found = cut_lineage(found.select(
+        "id", "version", F.expr("sort_array(array_except(low, transform(high, x -> x + 1)))").alias("low"),
+        F.expr("sort_array(array_except(high, transform(low, x -> x - 1)))").alias("high")), "repeats")
+    return (join_checked(docs, found, ["id", "version"], "left", 2 * F.size("low"))
+            .select("doc_id", "text", F.arrays_zip("low", "high").alias("repeats")))
 
 
 def covered(repeats: list[dict] | None, width: int, n: int) -> np.ndarray:

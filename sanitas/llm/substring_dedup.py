@@ -47,7 +47,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400) -> DataFrame:
     remaining bytes, which may cut a character in two). A null text is empty. Rows that
     repeat are documents of their own, so each is a copy of the other.
     """
-    w = Windows(_bytes, width, min(ROLL, (width - 1) // 2), max(1, min(width // 2, width - 2 * ROLL)))
+    w = Windows(_bytes, width, min(ROLL, (width - 1) // 2), max(1, min(width // 2, width - 2 * ROLL)), block=width // 16)
 
     def keep(batches):
         for batch in batches:
