@@ -36,9 +36,14 @@ def cell_width_deg(row: Column, height: float) -> Column:
     edge = F.greatest(F.abs(row * F.lit(height)), F.abs((row + 1) * F.lit(height))) + F.lit(height)
     cos_edge = F.cos(F.radians(F.least(edge, F.lit(89.9))))
     width = F.lit(height) / cos_edge
-    return F.when(edge >= F.lit(89.9), F.lit(360.0)).otherwise(F.least(width, F.lit(360.0)))
+    # A whole number of equal cells, so that the last one is no narrower than the rest.
+    fitted = F.lit(360.0) / F.greatest(F.floor(F.lit(360.0) / width), F.lit(1))
+    return F.when(edge >= F.lit(89.9), F.lit(360.0)).otherwise(fitted)
+
+
+def cells_in_row(width: Column) -> Column:
+    return F.round(F.lit(360.0) / width).cast("long")
 
 
 def grid_cell(lon: Column, width: Column) -> Column:
-    n_cells = F.ceil(F.lit(360.0) / width)
-    return F.pmod(F.floor((lon + F.lit(180.0)) / width).cast("long"), n_cells.cast("long"))
+    return F.pmod(F.floor((lon + F.lit(180.0)) / width).cast("long"), cells_in_row(width))

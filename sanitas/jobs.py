@@ -9,7 +9,8 @@ reports) do so under a fresh run folder of the shared working root
 from __future__ import annotations
 
 import logging
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,13 +248,14 @@ def name_variant_clusters(spark: SparkSession, d: str) -> DataFrame:
 def ingest_raw_inspections(spark: SparkSession, d: str) -> DataFrame:
     """Land the raw export under its declared schema; quarantine rows that do not fit."""
     root = stable_dir(spark, "ingest_raw_inspections", d)
-    landed = land(read_table(spark, d, "food_inspections"), RAW_SCHEMA, required=["inspection_id"])
+    source = read_table(spark, d, "food_inspections")
+    landed = land(source, RAW_SCHEMA, required=["inspection_id"])
     # A new version replaces the earlier run's tables atomically.
     folder = publish({"landed": landed.rows, "quarantine": landed.quarantine}, root)
     result = spark.read.parquet(f"{folder}/landed")
     n_landed, n_quarantined = result.count(), spark.read.parquet(f"{folder}/quarantine").count()
     log.info("ingest_raw_inspections: read %d, landed %d, quarantined %d",
-             n_landed + n_quarantined, n_landed, n_quarantined)
+             source.count(), n_landed, n_quarantined)
     return result
 
 
@@ -480,11 +482,10 @@ def cascade_orphan_removal(spark: SparkSession, d: str) -> DataFrame:
 
 
 def normalize_lenient(spark: SparkSession, d: str) -> DataFrame:
-    """Prepare, repair references once, then check four keys and three foreign keys."""
-    t = Inputs(spark, d)
-    fixed = t.lenient
-    lenient.write_repaired(fixed, fresh_dir(spark, "normalize_lenient"))
-    return lenient.lenient_checks(fixed)
+    """Prepare, repair references once, store the five tables and check their keys."""
+    root = fresh_dir(spark, "normalize_lenient")
+    lenient.write_repaired(Inputs(spark, d).lenient, root)
+    return lenient.lenient_checks(lenient.read_repaired(spark, root))
 
 
 # Reports -----------------------------------------------------------------------------------
@@ -601,7 +602,7 @@ def profile_date_pattern(spark: SparkSession, d: str) -> DataFrame:
 def profile_point_mismatch(spark: SparkSession, d: str) -> DataFrame:
     """Complete rows whose point text disagrees with the coordinates at 7 decimals."""
     t = Inputs(spark, d)
-    complete = t.raw.na.drop(how="any")
+    complete = t.raw.where(reduce(and_, [F.col(c).isNotNull() for c in t.raw.columns]))
     lat, lon = parse_point(F.col("location"))
     differs = ((lat.isNull() | lon.isNull())
                | (F.round(lat, 7) != F.round(F.col("latitude"), 7))
@@ -668,5 +669,6 @@ def apply_inspection_updates(spark: SparkSession, d: str) -> DataFrame:
 
 def run_end_to_end(spark: SparkSession, d: str) -> DataFrame:
     """Raw export to five validated tables, restartable and published all or nothing."""
-    # The run folder is fixed per input, so calling the job again resumes the same run.
-    return end_to_end.run_pipeline(spark, d, root=stable_dir(spark, "run_end_to_end", d))
+    # The run folder is fixed per input and its content, so calling the job again resumes
+    # the same run, while a new export at the same place starts another.
+    return end_to_end.run_pipeline(spark, d, root=stable_dir(spark, "run_end_to_end", f"{d}#{end_to_end.input_state(spark, d)}"))

@@ -19,10 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_RULES_LIMIT = 1_000_000
-
-_RULE_COLUMNS = ["step_no", "column_name", "from_value", "to_value", "gate_column", "gate_min", "gate_max"]
-
 
 def mass_edit(df: DataFrame, col: str, mapping: dict[str, str]) -> DataFrame:
     """Replace exact (case-sensitive) values of ``col`` by their canonical value."""
@@ -39,53 +35,48 @@ def _count_column(step: int, gate: str) -> str:
     return f"_n_{step}_{gate}"
 
 
-def _one_rule_per_value(rules: DataFrame) -> DataFrame:
-    """Keep one rule per step, column and from_value (the smallest rule_id) so that a
-    repeated rule can never duplicate rows."""
-    rid = "rule_id" if "rule_id" in rules.columns else None
-    order = F.col(rid) if rid else F.lit(0)
-    picked = rules.groupBy("step_no", "column_name", "from_value").agg(
-        F.min(F.struct(order.alias("_o"), "to_value", "gate_column", "gate_min", "gate_max")).alias("_r"))
-    return picked.select("step_no", "column_name", "from_value", "_r.to_value", "_r.gate_column",
-                         "_r.gate_min", "_r.gate_max", F.col("_r._o").cast("bigint").alias("rule_id"))
+def _rules_by_value(rules: DataFrame) -> DataFrame:
+    """One row per step, column and from_value with all of its rules, by rule_id, so that
+    several rules for one value never duplicate rows."""
+    rule = F.struct(F.col("rule_id").cast("bigint").alias("rule_id"), "to_value", "gate_column", "gate_min", "gate_max")
+    return rules.groupBy("step_no", "column_name", "from_value").agg(F.array_sort(F.collect_set(rule)).alias("_rules"))
 
 
 TRACE_TYPE = "array<struct<rule_id:bigint,applied:boolean>>"
 
 
 def _apply_rules(frame: DataFrame, col: str, step_rules: DataFrame, count_cols: dict[str, str],
-                 broadcast: bool, trace: str | None = None) -> DataFrame:
-    r = step_rules.select(F.col("from_value").alias("_from"), F.col("to_value").alias("_to"),
-                          F.col("gate_column").alias("_gc"), F.col("gate_min").alias("_gmin"),
-                          F.col("gate_max").alias("_gmax"), F.col("rule_id").alias("_rid"))
-    if broadcast:
-        r = F.broadcast(r)
-    joined = frame.join(r, F.col(col) == F.col("_from"), "left")
-    n: Column = F.lit(None).cast("bigint")
-    for gate, name in count_cols.items():
-        n = F.when(F.col("_gc") == F.lit(gate), F.col(name)).otherwise(n)
-    gate_ok = F.col("_gc").isNull() | (
-        F.coalesce(n >= F.col("_gmin"), F.col("_gmin").isNull())
-        & F.coalesce(n < F.col("_gmax"), F.col("_gmax").isNull())
-        & n.isNotNull())
-    edited = F.when(F.col("_from").isNotNull() & gate_ok, F.col("_to")).otherwise(F.col(col))
+                 trace: str | None = None) -> DataFrame:
+    """Of the rules for a row's value, the first whose gate lets it apply does."""
+    def passes(rule: Column) -> Column:
+        n: Column = F.lit(None).cast("bigint")
+        for gate, name in count_cols.items():
+            n = F.when(rule["gate_column"] == F.lit(gate), F.col(name)).otherwise(n)
+        return rule["gate_column"].isNull() | (
+            F.coalesce(n >= rule["gate_min"], rule["gate_min"].isNull())
+            & F.coalesce(n < rule["gate_max"], rule["gate_max"].isNull())
+            & n.isNotNull())
+
+    joined = frame.join(step_rules.select(F.col("from_value").alias("_from"), "_rules"), F.col(col) == F.col("_from"), "left")
+    joined = joined.withColumn("_hit", F.get(F.filter("_rules", passes), F.lit(0)))
     if trace:
-        hit = F.array(F.struct(F.col("_rid").alias("rule_id"), gate_ok.alias("applied")))
-        joined = joined.withColumn(trace, F.when(F.col("_from").isNotNull(), F.concat(F.col(trace), hit))
-                                   .otherwise(F.col(trace)))
-    return joined.withColumn(col, edited).drop("_from", "_to", "_gc", "_gmin", "_gmax", "_rid")
+        seen = F.filter("_rules", lambda r: (r["rule_id"] == F.col("_hit.rule_id")) | ~passes(r))
+        listed = F.transform(seen, lambda r: F.struct(r["rule_id"].alias("rule_id"), passes(r).alias("applied")))
+        joined = joined.withColumn(trace, F.when(F.col("_from").isNotNull(), F.concat(F.col(trace), listed)).otherwise(F.col(trace)))
+    edited = F.when(F.col("_hit").isNotNull(), F.col("_hit.to_value")).otherwise(F.col(col))
+    return joined.withColumn(col, edited).drop("_from", "_rules", "_hit")
 
 
 def apply_edit_rules(df: DataFrame, rules: DataFrame, trace: str | None = None) -> DataFrame:
     """Apply an ordered, possibly frequency-gated rule table to ``df`` (see module doc).
 
-    With ``trace``, that column lists for each row the rules whose from_value matched it,
-    with whether the gate let the rule apply."""
-    rules = _one_rule_per_value(rules.select(*[c for c in ["rule_id"] + _RULE_COLUMNS if c in rules.columns]))
-    # One small job reads the step structure and the rule count; the rule table is
-    # broadcast only when that count is within the limit.
-    meta = rules.groupBy("step_no", "column_name", "gate_column").agg(F.count(F.lit(1)).alias("n")).collect()
-    broadcast = sum(m.n for m in meta) <= BROADCAST_RULES_LIMIT
+    With ``trace``, that column lists for each row the rule that was applied in each step,
+    and those for the same value whose gate held them back."""
+    if "rule_id" not in rules.columns:
+        rules = rules.withColumn("rule_id", F.lit(0))
+    # One small job reads the step structure.
+    meta = rules.select("step_no", "column_name", "gate_column").distinct().collect()
+    rules = _rules_by_value(rules)
     steps = sorted({m.step_no for m in meta})
     edits = {s: sorted({m.column_name for m in meta if m.step_no == s}) for s in steps}
     gates = {s: sorted({m.gate_column for m in meta if m.step_no == s and m.gate_column}) for s in steps}
@@ -110,7 +101,7 @@ def apply_edit_rules(df: DataFrame, rules: DataFrame, trace: str | None = None)
             if g in edits[s]:
                 step_rules = rules.where((F.col("step_no") == s) & (F.col("column_name") == g))
                 counts = {g: _count_column(s, g)} if g in gates[s] else {}
-                lineage = _apply_rules(lineage, "_cur", step_rules, counts, broadcast)
+                lineage = _apply_rules(lineage, "_cur", step_rules, counts)
         lineage = lineage.select(*kept)
         out = out.join(lineage, out[g].eqNullSafe(lineage["_orig"]), "left").drop("_orig")
 
@@ -131,7 +122,7 @@ def apply_edit_rules(df: DataFrame, rules: DataFrame, trace: str | None = None)
         for c in edits[s]:
             step_rules = rules.where((F.col("step_no") == s) & (F.col("column_name") == c))
             counts = {g: _count_column(s, g) for g in gates[s]}
-            out = _apply_rules(out, c, step_rules, counts, broadcast, trace)
+            out = _apply_rules(out, c, step_rules, counts, trace)
             if c in stale:
                 stale[c] = True
     return out.drop(*[c for c in out.columns if c.startswith("_n_")])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanitas.functions.geo import cell_height_deg, cell_width_deg, grid_cell, grid_row, haversine_m
+from sanitas.functions.geo import cell_height_deg, cell_width_deg, cells_in_row, grid_cell, grid_row, haversine_m
 
 
 def nearest_within(probes: DataFrame, points: DataFrame, radius_m: float,
@@ -31,10 +31,11 @@ def nearest_within(probes: DataFrame, points: DataFrame, radius_m: float,
     keyed = (p.withColumn("_dr", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
               .withColumn("_row", probe_row + F.col("_dr"))
               .withColumn("_w", cell_width_deg(F.col("_row"), height))
-              .withColumn("_dc", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-              .withColumn("_n", F.ceil(F.lit(360.0) / F.col("_w")).cast("long"))
-              .withColumn("_cell", F.pmod(grid_cell(F.col(lon), F.col("_w")) + F.col("_dc"), F.col("_n")))
-              .select(lat, lon, "_row", "_cell").distinct())
+              .withColumn("_n", cells_in_row(F.col("_w")))
+              .withColumn("_at", grid_cell(F.col(lon), F.col("_w")))
+              # A row of one or two cells has some of its neighbours twice.
+              .withColumn("_cell", F.explode(F.array_distinct(F.array(*[F.pmod(F.col("_at") + k, F.col("_n")) for k in (-1, 0, 1)]))))
+              .select(lat, lon, "_row", "_cell"))
     cand = keyed.join(pts, ["_row", "_cell"]).withColumn(
         "_d", haversine_m(F.col(lat), F.col(lon), F.col("_plat"), F.col("_plon"))).where(F.col("_d") <= radius_m)
     best = cand.groupBy(lat, lon).agg(F.min(F.struct(

@@ -4,6 +4,8 @@ A window without ``partitionBy`` moves the whole table into one task. These oper
 range-partition the rows by the order key instead, work inside each range with an
 ordinary window, and then join back a tiny per-range table (one row per range, so its
 size is bounded by the partition count) that carries offsets or values across ranges.
+The ranges are written first: Spark draws their borders from a sample, and two uses of an
+unwritten result could be cut at different ones.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sanitas.session import cut_lineage
+
 
 def _sort_keys(order_cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order_cols]
@@ -19,7 +23,7 @@ def _sort_keys(order_cols: list[str]) -> list[Column]:
 def _ranged(df: DataFrame, order_cols: list[str], n_parts: int | None) -> DataFrame:
     spark = df.sparkSession
     n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, *_sort_keys(order_cols)).withColumn("_range", F.spark_partition_id())
+    return cut_lineage(df.repartitionByRange(n, *_sort_keys(order_cols)).withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def rows_before(df: DataFrame, order_cols: list[str], weight: str | None = None,

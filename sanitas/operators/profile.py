@@ -117,8 +117,13 @@ def profile_histogram(df: DataFrame, cols: list[str], bins: int = 10) -> DataFra
              .withColumn("_hi", F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")))
              .withColumn("_width", (F.col("_hi") - F.col("_lo")) / F.lit(bins)))
     # One row per column: a size-bounded broadcast.
-    binned = long.join(F.broadcast(stats.select("column_name", "_lo", "_width")), "column_name").withColumn(
-        "bin", F.least(F.floor((F.col("value") - F.col("_lo")) / F.col("_width")), F.lit(bins - 1)).cast("int"))
+    near = F.floor((F.col("value") - F.col("_lo")) / F.col("_width"))
+    binned = long.join(F.broadcast(stats.select("column_name", "_lo", "_width")), "column_name").withColumn("_near", near)
+    # The division may round a value on an edge to the wrong side of it; the edges decide.
+    edge = lambda k: F.col("_lo") + k * F.col("_width")
+    moved = (F.when(F.col("value") < edge(F.col("_near")), F.col("_near") - 1)
+              .when(F.col("value") >= edge(F.col("_near") + 1), F.col("_near") + 1).otherwise(F.col("_near")))
+    binned = binned.withColumn("bin", F.greatest(F.least(moved, F.lit(bins - 1)), F.lit(0)).cast("int"))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n_values"))
     grid = stats.select("column_name", "_lo", "_width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (grid.join(counts, ["column_name", "bin"], "left")

@@ -15,11 +15,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sanitas.plans import repair, staging, strict, updates
 from sanitas.session import work_root
 from sanitas.sources.store import current_version, table_exists
-from sanitas.sources.tables import INSPECTION_COLUMNS, LICENSEE_COLUMNS, read_raw, read_table
+from sanitas.sources.tables import INSPECTION_COLUMNS, LICENSEE_COLUMNS, read_raw, read_table, table_path
 
 
 def _stage(spark: SparkSession, root: str, name: str, build) -> DataFrame:
@@ -29,6 +30,16 @@ def _stage(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+INPUTS = ("food_inspections", "inspection_updates", "edit_rules", "address_points")
+
+
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the input tables is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, n) for n in INPUTS])
+    state = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    return "-".join(map(str, state.agg(F.count("h"), F.sum("h")).first()))
+
+
 def run_pipeline(spark: SparkSession, data_dir: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
     """Run (or resume) the workflow; returns one row per published table with its row
     count, key and foreign-key violation counts and whether the set was published.

@@ -8,9 +8,9 @@ that hot keys are combined map-side.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.operators.filters import all_present
@@ -118,6 +118,7 @@ def write_repaired(repaired: Repaired, root: str) -> dict[str, bool]:
     """Store the repaired tables unless they already exist: an earlier run's tables are
     left untouched."""
     return {
+        "inspections": create_if_absent(repaired.inspections, f"{root}/inspections"),
         "citations": create_if_absent(repaired.citations, f"{root}/citations"),
         "licensees": create_if_absent(repaired.licensees, f"{root}/licensees"),
         "violations": create_if_absent(repaired.violations, f"{root}/violations"),
@@ -125,6 +126,11 @@ def write_repaired(repaired: Repaired, root: str) -> dict[str, bool]:
     }
 
 
+def read_repaired(spark: SparkSession, root: str) -> Repaired:
+    """The tables that ``write_repaired`` stored."""
+    return Repaired(*[spark.read.parquet(f"{root}/{f.name}") for f in fields(Repaired)])
+
+
 # Each reference: (child, child columns, parent, parent columns).
 CASCADE_REFERENCES = [
     ("licensees", ADDRESS_KEY, "locations", ADDRESS_KEY),
@@ -186,10 +192,11 @@ def lenient_checks(repaired: Repaired) -> DataFrame:
         ("locations", "primary_key", ",".join(ADDRESS_KEY), duplicate_keys(repaired.locations, ADDRESS_KEY, True)),
         ("licensees", "primary_key", "license_no", duplicate_keys(repaired.licensees, ["license_no"], True)),
         ("inspections", "primary_key", "inspection_id", duplicate_keys(repaired.inspections, ["inspection_id"], True)),
+        ("violations", "primary_key", "violation_id", duplicate_keys(repaired.violations, ["violation_id"], True)),
         ("citations", "primary_key", "index", duplicate_keys(repaired.citations, ["index"], True)),
         ("licensees", "foreign_key", "locations", foreign_key_violations(repaired.licensees, repaired.locations, ADDRESS_KEY)),
         ("inspections", "foreign_key", "licensees", foreign_key_violations(repaired.inspections, repaired.licensees, ["license_no"])),
-        ("citations", "foreign_key", "inspections", foreign_key_violations(repaired.citations, repaired.inspections, ["inspection_id"])),
+        ("citations", "foreign_key", "violations", foreign_key_violations(repaired.citations, repaired.violations, ["violation_id"])),
     ]
     parts = [df.agg(F.count(F.lit(1)).alias("n_violations")).select(
         F.lit(t).alias("table_name"), F.lit(kind).alias("constraint"), F.lit(cols).alias("columns"),

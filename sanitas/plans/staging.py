@@ -90,7 +90,7 @@ def _pieces(packed: DataFrame, extra: list[str]) -> DataFrame:
     return pieces.select(
         *extra, "inspection_id", (F.col("_pos") + 1).cast("int").alias("entry_no"), "piece",
         id_text.alias("_id"),
-        F.when(id_text.rlike("^[0-9]+$"), id_text.try_cast("bigint")).alias("violation_id"),
+        F.when(id_text.rlike(r"^[0-9]+\z"), id_text.try_cast("bigint")).alias("violation_id"),
         empty_to_null(strip_ws(title)).alias("violation_title"),
         empty_to_null(collapse_ws(strip_ws(F.col("_comments")))).alias("violation_comments"))
 
@@ -128,17 +128,8 @@ def write_unnested(packed: DataFrame, path: str, extra: list[str] | None = None)
     kind = F.when(F.col("violation_id").isNotNull(), F.lit("entry")).otherwise(F.lit("reject"))
     out = pieces.select(*extra, *ENTRY_COLUMNS,
                         F.when(F.col("violation_id").isNull(), F.col("piece")).alias("piece"), kind.alias("kind"))
-    out.write.partitionBy("kind").parquet(path)
-    spark = packed.sparkSession
-    return Unnested(spark.read.parquet(f"{path}/kind=entry").select(*extra, *ENTRY_COLUMNS),
-                    spark.read.parquet(f"{path}/kind=reject").select(*extra, *REJECT_COLUMNS)
-                    if _exists(spark, f"{path}/kind=reject") else
-                    spark.createDataFrame([], out.select(*extra, *REJECT_COLUMNS).schema))
-
-
-def _exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    out.write.mode("overwrite").partitionBy("kind").parquet(path)
+    # With the schema given, a table without any row can be read too.
+    written = packed.sparkSession.read.schema(out.schema).parquet(path)
+    return Unnested(written.where("kind = 'entry'").select(*extra, *ENTRY_COLUMNS),
+                    written.where("kind = 'reject'").select(*extra, *REJECT_COLUMNS))

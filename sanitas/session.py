@@ -98,19 +98,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core. A large input already has many file
-    splits and is returned unchanged; a small file with few row groups would otherwise
-    run every narrow step of a job on one or two cores."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the partitioning are left to the planner.
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared working folder and return a DataFrame
     reading it.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from sanitas.functions.parse import us_or_iso_date
 from sanitas.plans import staging, updates
-from sanitas.session import fresh_dir
-from sanitas.sources.tables import RAW_COLUMNS, read_raw
+from sanitas.session import stable_dir
+from sanitas.sources.tables import RAW_COLUMNS, read_raw, table_path
 
 LATE_AFTER_DAYS = 30
 
@@ -77,12 +77,10 @@ def unnest_feed(spark: SparkSession, feed_path: tuple[str, str], root: str) -> D
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upserts = batch.where(F.col("change_type") == "upsert")
-        out = staging.unnest_violations(upserts, extra=["update_id", "published_at"])
-        out.entries.write.mode("overwrite").parquet(f"{root}/entries/batch={batch_id}")
-        out.rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
+        staging.write_unnested(upserts, f"{root}/unnested/batch={batch_id}", extra=["update_id", "published_at"])
 
     _run(feed_stream(spark, *feed_path).writeStream.foreachBatch(write), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/entries").select(
+    return spark.read.parquet(f"{root}/unnested").where("kind = 'entry'").select(
         "update_id", "published_at", "inspection_id", "entry_no", "violation_id", "violation_title",
         "violation_comments")
 
@@ -111,21 +109,26 @@ def feed_activity(spark: SparkSession, feed_path: tuple[str, str], root: str) ->
         F.sum("n_late").cast("bigint").alias("n_late"))
 
 
-# Jobs -------------------------------------------------------------------------------------
+# Jobs keep their state per input: called again, they process only what is new. -------------------------------------------------------------------------------------
 
-def _feed_location(data_dir: str) -> tuple[str, str]:
-    """The folder holding the feed table and the file name pattern that selects it."""
-    return data_dir.rstrip("/"), "inspection_updates.parquet"
+def _feed_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder of the feed's files and the pattern of their names. The feed is a folder
+    that files are added to, or a single file."""
+    path = table_path(data_dir, "inspection_updates")
+    files = spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+    if files and files[0].path.rstrip("/").endswith("/inspection_updates.parquet"):
+        return data_dir.rstrip("/"), "inspection_updates.parquet"
+    return path, "*.parquet"
 
 
 def stream_ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "stream_ingest_updates")
-    return ingest_updates(spark, read_raw(spark, data_dir), _feed_location(data_dir), root)
+    root = stable_dir(spark, "stream_ingest_updates", data_dir)
+    return ingest_updates(spark, read_raw(spark, data_dir), _feed_location(spark, data_dir), root)
 
 
 def stream_unnest_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unnest_feed(spark, _feed_location(data_dir), fresh_dir(spark, "stream_unnest_violations"))
+    return unnest_feed(spark, _feed_location(spark, data_dir), stable_dir(spark, "stream_unnest_violations", data_dir))
 
 
 def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_activity(spark, _feed_location(data_dir), fresh_dir(spark, "stream_feed_activity"))
+    return feed_activity(spark, _feed_location(spark, data_dir), stable_dir(spark, "stream_feed_activity", data_dir))
