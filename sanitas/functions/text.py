@@ -37,9 +37,9 @@ def empty_to_null(col: Column) -> Column:
     return F.nullif(col, F.lit(""))
 
 
-def join_parts(*cols: Column) -> Column:
-    """Join parts with single spaces, skipping null parts."""
-    return F.concat_ws(" ", *cols)
+def normal_address(col: Column) -> Column:
+    """The form in which addresses are compared: upper case, single inner spaces, no outer ones."""
+    return collapse_ws(strip_ws(F.upper(col)))
 
 
 def _fingerprint(name: str | None) -> str | None:

@@ -21,7 +21,10 @@ from sanitas.operators import profile as prof
 from sanitas.operators.edits import apply_edit_rules
 from sanitas.operators.filters import any_null, filter_any_null, filter_repairable, frequency_band
 from sanitas.operators.integrity import dependency_conflicts, null_key_rows, orphans, orphans_of_all
-from sanitas.plans import audit, end_to_end, history, lenient, reports, repair, staging, strict, updates
+from sanitas.operators.recipe import read_recipe, replay
+from sanitas.operators.spelling import nearest_spelling
+from sanitas.plans import (audit, businesses, end_to_end, history, lenient, repair, reports, rule_table, staging, strict,
+                           updates, visits)
 from sanitas.session import cut_lineage, fresh_dir, stable_dir
 from sanitas.sources import csv as csv_io
 from sanitas.sources.landing import land
@@ -115,6 +118,11 @@ class Inputs:
     def lenient(self) -> lenient.Repaired:
         return lenient.repair_references(self.lenient_inputs)
 
+    @cached_property
+    def stored_lenient(self) -> lenient.Repaired:
+        """The same for jobs that use all five tables: what they are made of is written first."""
+        return lenient.repair_references(lenient.written(self.lenient_inputs))
+
 
 def _validate_and_publish(spark, name: str, tables: dict[str, DataFrame],
                           problems: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -228,6 +236,12 @@ def edit_rule_coverage(spark: SparkSession, d: str) -> DataFrame:
         F.coalesce(F.col("n_gated_out"), F.lit(0)).cast("bigint").alias("n_gated_out"))
 
 
+def rule_table_checks(spark: SparkSession, d: str) -> DataFrame:
+    """Edit rules whose value never occurs or whose result a later step rewrites."""
+    t = Inputs(spark, d)
+    return rule_table.rule_table_checks(t.rules, t.raw)
+
+
 def name_variant_clusters(spark: SparkSession, d: str) -> DataFrame:
     """Spelling variants of business names grouped by a key-collision fingerprint."""
     t = Inputs(spark, d)
@@ -297,6 +311,15 @@ def clean_inspections(spark: SparkSession, d: str) -> DataFrame:
     return t.clean_insp
 
 
+def replay_cleaning_recipe(spark: SparkSession, d: str) -> DataFrame:
+    """Clean the inspection staging table by the recorded recipe, write the result and
+    return what each step did."""
+    staged = staging.split_tables(Inputs(spark, d).raw).inspections
+    cleaned, steps = replay(staged, read_recipe("clean_inspections"))
+    overwrite(cleaned, f"{fresh_dir(spark, 'replay_cleaning_recipe')}/inspections")
+    return steps
+
+
 def clean_licensees(spark: SparkSession, d: str) -> DataFrame:
     """Licensee columns with the ordered, gated edit rules applied."""
     t = Inputs(spark, d)
@@ -331,6 +354,13 @@ def geocode_addresses(spark: SparkSession, d: str) -> DataFrame:
     return repair.geocode_addresses(t.raw, t.points)
 
 
+def geocode_by_spelling(spark: SparkSession, d: str) -> DataFrame:
+    """Gazetteer points for misspelt addresses, which the exact lookup misses."""
+    t = Inputs(spark, d)
+    missed = repair.geocode_addresses(t.raw, t.points).where("point_id IS NULL").select(*ADDRESS_KEY)
+    return nearest_spelling(cut_lineage(missed), t.points)
+
+
 def reverse_geocode_points(spark: SparkSession, d: str) -> DataFrame:
     """Nearest gazetteer point within 5 m of every distinct coordinate pair."""
     t = Inputs(spark, d)
@@ -458,8 +488,7 @@ def row_index(spark: SparkSession, d: str) -> DataFrame:
 
 def repair_references(spark: SparkSession, d: str) -> DataFrame:
     """Single-pass orphan removal; writes the repaired tables, returns the inspections."""
-    t = Inputs(spark, d)
-    fixed = t.lenient
+    fixed = Inputs(spark, d).stored_lenient
     # Tables an earlier run already stored for this input are left untouched.
     lenient.write_repaired(fixed, stable_dir(spark, "repair_references", d))
     return fixed.inspections
@@ -471,10 +500,7 @@ def cascade_orphan_removal(spark: SparkSession, d: str) -> DataFrame:
     inputs = t.lenient_inputs
     tables = {"locations": inputs.locations, "licensees": inputs.licensees, "inspections": inputs.inspections,
               "citations": inputs.citations, "violations": inputs.violations}
-    reduced, before, after, passes = lenient.cascade_remove_orphans(tables)
-    root = fresh_dir(spark, "cascade_orphan_removal")
-    for name in ("licensees", "inspections", "citations", "violations"):
-        overwrite(reduced[name], f"{root}/{name}")
+    _, before, after, passes = lenient.cascade_remove_orphans(tables, fresh_dir(spark, "cascade_orphan_removal"))
     log.info("cascade_orphan_removal: %d passes", passes)
     return spark.createDataFrame(
         [(name, before[name], after[name]) for name in ("locations", "licensees", "inspections", "citations", "violations")],
@@ -484,7 +510,7 @@ def cascade_orphan_removal(spark: SparkSession, d: str) -> DataFrame:
 def normalize_lenient(spark: SparkSession, d: str) -> DataFrame:
     """Prepare, repair references once, store the five tables and check their keys."""
     root = fresh_dir(spark, "normalize_lenient")
-    lenient.write_repaired(Inputs(spark, d).lenient, root)
+    lenient.write_repaired(Inputs(spark, d).stored_lenient, root)
     return lenient.lenient_checks(lenient.read_repaired(spark, root))
 
 
@@ -652,6 +678,30 @@ def top_values(spark: SparkSession, d: str) -> DataFrame:
     return prof.top_values(t.raw, "city", 10).select("rank", "city", "n_rows")
 
 
+def map_changes_by_cleaning(spark: SparkSession, d: str) -> DataFrame:
+    """Inspections that cleaning adds to, removes from or moves on the map."""
+    t = Inputs(spark, d)
+    # The map needs no citations, so they aren't unnested.
+    inspections = t.clean_insp.distinct()
+    return reports.map_changes(t.raw, inspections, t.lenient_licensees, lenient.lenient_locations(t.repaired))
+
+
+def failure_follow_up(spark: SparkSession, d: str) -> DataFrame:
+    """For each failed inspection, when the license next passed and how often it failed again before."""
+    return visits.failure_follow_up(Inputs(spark, d).clean_insp)
+
+
+def repeat_citations(spark: SparkSession, d: str) -> DataFrame:
+    """Violations that a license was cited for at two or more visits in a row."""
+    t = Inputs(spark, d)
+    return visits.repeat_citations(t.clean_insp, t.unnested.entries)
+
+
+def link_businesses(spark: SparkSession, d: str) -> DataFrame:
+    """Licenses of the same business at the same place."""
+    return businesses.link_businesses(Inputs(spark, d).repaired)
+
+
 # Change feed -------------------------------------------------------------------------------------
 
 def apply_inspection_updates(spark: SparkSession, d: str) -> DataFrame:
@@ -667,6 +717,20 @@ def apply_inspection_updates(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/food_inspections")
 
 
+def refresh_lenient_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Bring the published lenient tables up to date with the change feed; returns what
+    changed in each. Readers see the earlier version until all five new tables are complete."""
+    root = stable_dir(spark, "refresh_lenient_tables", d)
+    t, refreshed = Inputs(spark, d), Inputs(spark, d)
+    events = t.table("inspection_updates")
+    refreshed.raw = cut_lineage(updates.apply_updates(t.raw, events))
+    mark = updates.high_water_mark(events).first()
+    before = lenient.read_repaired(spark, publish(vars(t.stored_lenient), root))
+    after = lenient.read_repaired(spark, publish(vars(refreshed.stored_lenient), root, {
+        "max_published_at": mark["max_published_at"], "max_update_id": mark["max_update_id"]}))
+    return lenient.table_changes(before, after)
+
+
 def run_end_to_end(spark: SparkSession, d: str) -> DataFrame:
     """Raw export to five validated tables, restartable and published all or nothing."""
     # The run folder is fixed per input and its content, so calling the job again resumes

@@ -1,4 +1,4 @@
-"""Value mappings ("mass edits") and ordered, frequency-gated edit rules.
+"""Ordered, frequency-gated edit rules.
 
 A rule table has the columns ``step_no, column_name, from_value, to_value, gate_column,
 gate_min, gate_max``. Steps run in ascending order, each seeing the previous result; the
@@ -20,17 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def mass_edit(df: DataFrame, col: str, mapping: dict[str, str]) -> DataFrame:
-    """Replace exact (case-sensitive) values of ``col`` by their canonical value."""
-    if not mapping:
-        return df
-    pairs = []
-    for key, value in mapping.items():
-        pairs += [F.lit(key), F.lit(value)]
-    lookup = F.create_map(*pairs)
-    return df.withColumn(col, F.coalesce(F.try_element_at(lookup, F.col(col)), F.col(col)))
-
-
 def _count_column(step: int, gate: str) -> str:
     return f"_n_{step}_{gate}"
 

@@ -1,13 +1,8 @@
-"""Reshaping and cell-level cleaning steps, and a recipe that applies steps in order.
-
-Every step here is a narrow per-row transformation (no shuffle), so a recipe of many
-steps runs as one pipelined stage.
-"""
+"""Reshaping and cell-level cleaning steps, each a narrow per-row transformation."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,17 +41,11 @@ def split_to_columns(df: DataFrame, col: str, sep: str, names: list[str], types:
 
 def transform_cells(df: DataFrame, col: str, fn: Callable[[Column], Column], facet: Column | None = None) -> DataFrame:
     """Rewrite ``col`` with ``fn`` on the rows the facet selects (all rows without one).
-    Where ``fn`` gives null for a non-null cell, the original value is kept."""
+    Where ``fn`` gives null, the cell becomes null."""
     new = fn(F.col(col))
-    chosen = F.coalesce(facet, F.lit(False)) if facet is not None else F.lit(True)
-    return df.withColumn(col, F.when(chosen & new.isNotNull(), new).otherwise(F.col(col)))
+    return df.withColumn(col, new if facet is None else F.when(facet, new).otherwise(F.col(col)))
 
 
 def remove_rows(df: DataFrame, facet: Column) -> DataFrame:
     """Delete the rows the facet selects; rows where it is null stay."""
     return df.where(~F.coalesce(facet, F.lit(False)))
-
-
-def apply_recipe(df: DataFrame, steps: list[Callable[[DataFrame], DataFrame]]) -> DataFrame:
-    """Apply cleaning steps in order, each seeing the previous result."""
-    return reduce(lambda acc, step: step(acc), steps, df)

@@ -9,6 +9,7 @@ that hot keys are combined map-side.
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,11 @@ def build_inputs(repaired: DataFrame, clean_insp: DataFrame, entries: DataFrame,
     )
 
 
+def written(inputs: LenientInputs) -> LenientInputs:
+    """The inputs as stored tables, so that steps which read them twice compute them once."""
+    return LenientInputs(*[cut_lineage(getattr(inputs, f.name), "lenient_inputs") for f in fields(inputs)])
+
+
 @dataclass
 class Repaired:
     inspections: DataFrame
@@ -140,15 +146,20 @@ CASCADE_REFERENCES = [
 ]
 
 
-def cascade_remove_orphans(tables: dict[str, DataFrame], references=CASCADE_REFERENCES
+def cascade_remove_orphans(tables: dict[str, DataFrame], root: str, references=CASCADE_REFERENCES
                            ) -> tuple[dict[str, DataFrame], dict[str, int], dict[str, int], int]:
     """Remove rows with a dangling (or null) reference, pass after pass, until a pass
     removes nothing; the result is the largest orphan-free subset, whatever the order of
-    removal. Every table version is written once to the shared folder, so plans do not
-    grow with the pass count and counts are read from written tables.
+    removal. Every pass writes its tables once, as ``<root>/<table>/pass-<n>``, so plans do
+    not grow with the pass count and rows are counted in written tables; the last pass
+    written of each table is the result.
 
     Returns the reduced tables, the row counts before and after, and the pass count."""
-    current = {name: cut_lineage(df) for name, df in tables.items()}
+    def store(df: DataFrame, name: str, n: int) -> DataFrame:
+        df.write.parquet(f"{root}/{name}/pass-{n}")
+        return df.sparkSession.read.parquet(f"{root}/{name}/pass-{n}")
+
+    current = {name: store(df, name, 0) for name, df in tables.items()}
     before = _counts(current)
     counts = dict(before)
     passes = 0
@@ -165,12 +176,10 @@ def cascade_remove_orphans(tables: dict[str, DataFrame], references=CASCADE_REFE
                 survivors = survivors.join(
                     current[parent].select(*[F.col(p).alias(k) for p, k in zip(pkeys, ckeys)]).distinct(),
                     ckeys, "left_semi")
-            survivors = survivors.select(*current[child].columns)
+            survivors = store(survivors.select(*current[child].columns), child, passes)
             n = survivors.count()
-            if n < counts[child]:
-                removed += counts[child] - n
-                counts[child] = n
-                current[child] = cut_lineage(survivors)
+            removed += counts[child] - n
+            counts[child], current[child] = n, survivors
         if removed == 0:
             break
     return current, before, counts, passes
@@ -205,3 +214,19 @@ def lenient_checks(repaired: Repaired) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def table_changes(before: Repaired, after: Repaired) -> DataFrame:
+    """Per table, its rows before and after and how many were removed and added. Rows are
+    compared whole (citations without their position) and as often as they repeat."""
+    def changes(name: str) -> DataFrame:
+        old, new = (getattr(t, name).drop("index") for t in (before, after))
+        both = old.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+            new.select("*", F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+        rows = both.groupBy(*old.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+        return rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(label) for n, label in [
+            (F.col("_old"), "n_before"), (F.greatest(F.col("_old") - F.col("_new"), F.lit(0)), "n_removed"),
+            (F.greatest(F.col("_new") - F.col("_old"), F.lit(0)), "n_added"), (F.col("_new"), "n_after")]]).select(
+            F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, [changes(f.name) for f in fields(before)])

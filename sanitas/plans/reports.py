@@ -95,3 +95,20 @@ def results_by_risk(inspections: DataFrame, licensees: DataFrame, locations: Dat
             .agg(F.count(F.lit(1)).alias("n_inspections"),
                  F.count("_n").alias("n_with_violations"),
                  F.avg(F.coalesce(F.col("_n"), F.lit(0))).alias("avg_violations")))
+
+
+def map_changes(raw: DataFrame, inspections: DataFrame, licensees: DataFrame, locations: DataFrame) -> DataFrame:
+    """Inspections that cleaning adds to, removes from or moves on the map. An inspection
+    stands at its point of smallest latitude, then longitude."""
+    lic = licensees.select("license_no", *ADDRESS_KEY).join(locations, ADDRESS_KEY).select("license_no", "latitude", "longitude")
+    located = inspections.select("inspection_id", "license_no").join(lic, "license_no")
+    point, nowhere = F.struct("latitude", "longitude"), F.lit(None).cast("struct<latitude:double,longitude:double>")
+    both = (raw.select("inspection_id", "latitude", "longitude").withColumns({"raw": point, "clean": nowhere})
+            .unionByName(located.select("inspection_id", "latitude", "longitude").withColumns({"raw": nowhere, "clean": point})))
+    points = both.where("latitude IS NOT NULL AND longitude IS NOT NULL").groupBy("inspection_id").agg(
+        F.min("raw").alias("raw"), F.min("clean").alias("clean"))
+    return points.where("raw IS DISTINCT FROM clean").select(
+        "inspection_id",
+        F.when(F.col("raw").isNull(), "added").when(F.col("clean").isNull(), "removed").otherwise("moved").alias("change"),
+        F.col("raw.latitude").alias("raw_latitude"), F.col("raw.longitude").alias("raw_longitude"),
+        F.col("clean.latitude").alias("clean_latitude"), F.col("clean.longitude").alias("clean_longitude"))

@@ -39,8 +39,6 @@ ADDRESS_KEY = ["address", "city", "state", "zip"]
 # The seven licensee attributes that must agree for a license to be normalized.
 LICENSEE_ATTRIBUTES = ["dba_name", "aka_name", "facility_type", "address", "city", "state", "zip"]
 
-UPDATE_COLUMNS = ["update_id", "published_at", "change_type"] + RAW_COLUMNS
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

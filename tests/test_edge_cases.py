@@ -3,17 +3,23 @@
 import math
 import random
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sanitas import jobs
 from sanitas.functions.parse import license_number
+from sanitas.functions.text import _fingerprint
 from sanitas.operators.edits import apply_edit_rules
 from sanitas.operators.geo import nearest_within
 from sanitas.operators.ordered import fill_down, previous_row, rows_before
 from sanitas.operators.profile import profile_histogram
-from sanitas.plans import staging
+from sanitas.operators.recipe import replay
+from sanitas.plans import lenient, staging
+from sanitas.plans.businesses import link_businesses
+from sanitas.sources.deliveries import land_delivery, landed_records
 from sanitas.streaming import feed
 from tests.conftest import data_dir
 
@@ -94,3 +100,57 @@ def test_a_feed_stored_as_a_folder_resumes(spark, tmp_path, job):
     events.where(F.col("update_id") > half).write.mode("append").parquet(path)
     whole = job(spark, data_dir("sf0.001")).collect()
     assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, whole))
+
+
+def test_linked_businesses_match_a_search_over_all_pairs(spark):
+    # Made up for the test: few names and places, so that links chain.
+    random.seed(5)
+    names = ["Corner Café", "CORNER CAFE", "Deli, Inc.", "inc deli", "Grill", "!!", None]
+    rows = [(random.choice([*range(1, 40), None]), random.choice(names), random.choice(names),
+             random.choice(["1 MAIN ST", " 1  Main st", "2 OAK AVE", "3 ELM ST", None]), random.choice(["60601", "60602", "60603", None]))
+            for _ in range(70)]
+    got = link_businesses(spark.createDataFrame(rows, "license_no long, dba_name string, aka_name string, address string, zip string"))
+
+    def keys(row):
+        _, dba, aka, address, code = row
+        prints = {_fingerprint(n) for n in (dba, aka)} - {None, ""}
+        return {(" ".join(address.upper().split()), code, p) for p in prints} if address and code else set()
+    business = {r[0]: r[0] for r in rows if r[0]}
+    for _ in business:
+        for a in rows:
+            for b in rows:
+                if a[0] and b[0] and keys(a) & keys(b):
+                    business[a[0]] = business[b[0]] = min(business[a[0]], business[b[0]])
+    sizes = Counter(business.values())
+    assert len(sizes) < len(business)
+    assert {tuple(r) for r in got.collect()} == {(k, v, sizes[v]) for k, v in business.items()}
+
+
+def test_deliveries_land_once_and_quarantine_damaged_records(spark, tmp_path):
+    # Made up for the test, with damaged records.
+    text = 'id,license_no,note\n1,00123.0," a ""b""\nc, "\nx,5,d\n3,7\n4,1.05,\n,8,e\n5,6,f,g\n'
+    (tmp_path / "new.csv").write_text(text)
+    schema = StructType.fromDDL("id long, license_no string, note string")
+    for _ in range(2):
+        done = land_delivery(spark, f"{tmp_path}/new.csv", 3, schema, ["id"], f"{tmp_path}/tables")
+        assert (done.read, done.landed, done.quarantined) == (6, 2, 4)
+    assert {tuple(r) for r in landed_records(spark, f"{tmp_path}/tables", schema).collect()} == {
+        (3, 1, "00123", ' a "b"\nc, '), (3, 4, "1.05", None)}
+    reasons = [r.reason for r in spark.read.parquet(f"{tmp_path}/tables/quarantine").collect()]
+    assert sorted(reasons) == ["id is not bigint", "id is null", "wrong number of fields", "wrong number of fields"]
+
+
+def test_changes_between_tables_count_repeated_rows(spark):
+    def tables(rows):
+        return lenient.Repaired(*[spark.createDataFrame(rows, "index long, v string")] * 5)
+    got = lenient.table_changes(tables([(0, "a"), (1, "a"), (2, "a"), (3, None)]), tables([(7, "a"), (8, None), (9, "b")])).collect()
+    assert len(got) == 5 and {tuple(r)[1:] for r in got} == {(4, 2, 1, 3)}
+
+
+def test_recipe_steps_select_by_pattern_values_and_blanks(spark):
+    rows = spark.createDataFrame([("Ab",), ("",), (None,), ("zz",)], "v string")
+    out, log = replay(rows, [{"column": "v", "change": "set_to", "argument": "none", "where": {"blank": True}},
+                             {"column": "v", "change": "to_null", "where": {"pattern": "^a"}},
+                             {"column": "v", "change": "to_upper_case", "where": {"values": ["zz"]}}])
+    assert [r.v for r in out.collect()] == [None, "none", "none", "ZZ"]
+    assert [tuple(r) for r in log.collect()] == [(1, "v", 2, 0, 4), (2, "v", 1, 1, 3), (3, "v", 1, 0, 3)]

@@ -231,18 +231,15 @@ def test_exact_quantiles_match_python(spark):
 
 
 def test_reshape_steps_and_recipe(spark):
-    from sanitas.operators.reshape import apply_recipe, remove_rows, split_to_columns, split_to_rows, transform_cells
+    from sanitas.operators.reshape import remove_rows, split_to_columns, split_to_rows, transform_cells
     df = spark.createDataFrame([(1, "a | b|c"), (2, None), (3, "x.y.z")], "k int, v string")
     rows = split_to_rows(df, "v", "|", position="n").collect()
     assert sorted((r.k, r.n, r.v) for r in rows if r.k == 1) == [(1, 1, "a "), (1, 2, " b"), (1, 3, "c")]
     assert [(r.k, r.v) for r in rows if r.k == 2] == [(2, None)]
     cols = split_to_columns(df.where("k = 3"), "v", ".", ["head", "tail"]).first()
     assert (cols.head, cols.tail) == ("x", "y.z")
-    recipe = apply_recipe(df, [
-        lambda d: transform_cells(d, "v", F.upper, F.col("k") > 1),
-        lambda d: remove_rows(d, F.col("v").isNull()),
-    ])
-    assert sorted((r.k, r.v) for r in recipe.collect()) == [(1, "a | b|c"), (3, "X.Y.Z")]
+    changed = remove_rows(transform_cells(df, "v", F.upper, F.col("k") > 1), F.col("v").isNull())
+    assert sorted((r.k, r.v) for r in changed.collect()) == [(1, "a | b|c"), (3, "X.Y.Z")]
 
 
 def test_child_counts_and_constraint_enforcers(spark):
