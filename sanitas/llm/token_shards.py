@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 from dataclasses import dataclass
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from sanitas.session import cut_lineage, fresh_dir
 
 #: How the vocabulary expects text to be split before it is encoded.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 @dataclass(frozen=True)
@@ -64,23 +65,42 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={}), max(vocabulary.values()) + 1
 
 
-def _sequences(batches, ranks: bytes, length: int):
-    """The token sequences of a partition: ids, tokens before the filling, doc_ids."""
+def _encoded(batches, ranks: bytes):
+    """Each document's doc_id and its token ids, with the end mark."""
     encoding, end = _encoding(ranks)
-    waiting, ids = np.empty(0, "<u2"), []
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             tokens = encoding.encode_ordinary(text.as_py() or "")
-            waiting = np.append(waiting, np.array([*tokens, end], "<u2"))
-            ids.append(doc_id)
-            full = len(waiting) // length
-            for k in range(full):
-                yield waiting[k * length:(k + 1) * length], length, ids
-                ids = [doc_id]
-            waiting = waiting[full * length:]
-            ids = ids if len(waiting) else []
-    if len(waiting):
-        yield np.append(waiting, np.full(length - len(waiting), end, "<u2")), len(waiting), ids
+            tokens.append(end)
+            yield doc_id, tokens
+
+
+def _contents(batches, ranks: bytes, length: int):
+    """For each token sequence of a partition, its tokens before the filling and its doc_ids."""
+    held, ids = 0, []
+    for doc_id, tokens in _encoded(batches, ranks):
+        held += len(tokens)
+        ids.append(doc_id)
+        while held >= length:
+            yield length, ids
+            held, ids = held - length, [doc_id]
+        ids = ids if held else []
+    if held:
+        yield held, ids
+
+
+def _sequences(batches, ranks: bytes, length: int):
+    """The token sequences of a partition as bytes, in the same order."""
+    size, waiting = 2 * length, bytearray()
+    for _, tokens in _encoded(batches, ranks):
+        waiting += pack(f"<{len(tokens)}H", *tokens)
+        full = len(waiting) // size * size
+        if full:
+            whole = bytes(waiting[:full])
+            del waiting[:full]
+            yield from (whole[k:k + size] for k in range(0, full, size))
+    if waiting:
+        yield bytes(waiting) + pack("<H", _encoding(ranks)[1]) * ((size - len(waiting)) // 2)
 
 
 def write_token_shards(docs: DataFrame, vocabulary: bytes, path: str | None = None, layout: Layout = Layout()) -> DataFrame:
@@ -99,7 +119,7 @@ def write_token_shards(docs: DataFrame, vocabulary: bytes, path: str | None = No
 
     def listed(batches):
         part, out = TaskContext.get().partitionId(), []
-        for no, (_, n, ids) in enumerate(_sequences(batches, ranks.value, length)):
+        for no, (n, ids) in enumerate(_contents(batches, ranks.value, length)):
             out.append((part, no, n, ids))
             if len(out) == 1000:
                 yield rows(out)
@@ -120,8 +140,8 @@ def write_token_shards(docs: DataFrame, vocabulary: bytes, path: str | None = No
 
     def placed(batches):
         part, no, out = TaskContext.get().partitionId(), 0, []
-        for tokens, _, _ in _sequences(batches, ranks.value, length):
-            out.append(tokens.tobytes())
+        for tokens in _sequences(batches, ranks.value, length):
+            out.append(tokens)
             if len(out) == 1000:
                 yield slotted(part, no, out)
                 no, out = no + len(out), []
