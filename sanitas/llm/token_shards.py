@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanitas.session import cut_lineage, fresh_dir
+from sanitas.session import fresh_dir
 
 #: How the vocabulary expects text to be split before it is encoded.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -75,32 +75,23 @@ def _encoded(batches, ranks: bytes):
             yield doc_id, tokens
 
 
-def _contents(batches, ranks: bytes, length: int):
-    """For each token sequence of a partition, its tokens before the filling and its doc_ids."""
-    held, ids = 0, []
-    for doc_id, tokens in _encoded(batches, ranks):
-        held += len(tokens)
-        ids.append(doc_id)
-        while held >= length:
-            yield length, ids
-            held, ids = held - length, [doc_id]
-        ids = ids if held else []
-    if held:
-        yield held, ids
-
-
 def _sequences(batches, ranks: bytes, length: int):
-    """The token sequences of a partition as bytes, in the same order."""
-    size, waiting = 2 * length, bytearray()
-    for _, tokens in _encoded(batches, ranks):
+    """The token sequences of a partition: bytes, tokens before the filling, doc_ids."""
+    size, waiting, ids = 2 * length, bytearray(), []
+    for doc_id, tokens in _encoded(batches, ranks):
         waiting += pack(f"<{len(tokens)}H", *tokens)
+        ids.append(doc_id)
         full = len(waiting) // size * size
         if full:
             whole = bytes(waiting[:full])
             del waiting[:full]
-            yield from (whole[k:k + size] for k in range(0, full, size))
+            for k in range(0, full, size):
+                yield whole[k:k + size], length, ids
+                ids = [doc_id]
+            ids = ids if waiting else []
     if waiting:
-        yield bytes(waiting) + pack("<H", _encoding(ranks)[1]) * ((size - len(waiting)) // 2)
+        n = len(waiting) // 2
+        yield bytes(waiting) + pack("<H", _encoding(ranks)[1]) * (length - n), n, ids
 
 
 def write_token_shards(docs: DataFrame, vocabulary: bytes, path: str | None = None, layout: Layout = Layout()) -> DataFrame:
@@ -108,62 +99,49 @@ def write_token_shards(docs: DataFrame, vocabulary: bytes, path: str | None = No
     shared one by default, and return one row per sequence: slot, path (of the shard),
     offset, n_tokens and doc_ids, the documents that it has tokens of.
 
-    ``vocabulary`` is the content of a file of byte-pair ranks. ``docs`` is read twice, to
-    count the sequences and to write them, and must come in the same partitions: it is a
-    table as read from files. A null text has only its end mark."""
-    path = path or fresh_dir(docs.sparkSession, "token-shards")
-    docs, length = docs.select("doc_id", "text"), layout.length
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    ``vocabulary`` is the content of a file of byte-pair ranks. Texts are encoded once, into
+    a table in the shared folder, as slots need the number of all sequences. A null text has
+    only its end mark."""
+    spark, path = docs.sparkSession, path or fresh_dir(docs.sparkSession, "token-shards")
+    ranks = spark.sparkContext.broadcast(vocabulary)
     if _encoding(vocabulary)[1] >= 1 << 16:
         raise ValueError("token ids must fit in two bytes")
 
-    def listed(batches):
+    def cut(batches):
         part, out = TaskContext.get().partitionId(), []
-        for no, (n, ids) in enumerate(_contents(batches, ranks.value, length)):
-            out.append((part, no, n, ids))
+        for no, sequence in enumerate(_sequences(batches, ranks.value, layout.length)):
+            out.append((part, no, *sequence))
             if len(out) == 1000:
                 yield rows(out)
                 out = []
         yield rows(out)
 
     def rows(out):
-        part, no, n, ids = zip(*out) if out else ((),) * 4
-        return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(no, pa.int64()), pa.array(n, pa.int32()), pa.array(ids, pa.list_(pa.int64()))],
-                                          ["part", "no", "n_tokens", "doc_ids"])
-
-    sequences = cut_lineage(docs.mapInArrow(listed, "part int, no long, n_tokens int, doc_ids array<long>"), "token-list")
+        types = {"part": pa.int32(), "no": pa.int64(), "tokens": pa.binary(), "n_tokens": pa.int32(), "doc_ids": pa.list_(pa.int64())}
+        columns = zip(*out) if out else ((),) * len(types)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
+
+    listed = fresh_dir(spark, "token-sequences")
+    (docs.select("doc_id", "text").mapInArrow(cut, "part int, no long, tokens binary, n_tokens int, doc_ids array<long>")
+     .write.option("compression", "zstd").parquet(listed))
+    sequences = spark.read.parquet(listed)
     sizes = {r["part"]: r["count"] for r in sequences.groupBy("part").count().collect()}  # one for each input partition
     total, before = 0, {}
     for part in sorted(sizes):
         before[part], total = total, total + sizes[part]
-    starts = docs.sparkSession.sparkContext.broadcast(before)
-
-    def placed(batches):
-        part, no, out = TaskContext.get().partitionId(), 0, []
-        for tokens in _sequences(batches, ranks.value, length):
-            out.append(tokens)
-            if len(out) == 1000:
-                yield slotted(part, no, out)
-                no, out = no + len(out), []
-        if no + len(out) != sizes.get(part, 0):
-            raise ValueError("the documents came in other partitions than when they were counted")
-        yield slotted(part, no, out)
-
-    def slotted(part, no, out):
-        slots = feistel(starts.value.get(part, 0) + no + np.arange(len(out)), total, layout.seed)
-        return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(out, pa.binary())], ["slot", "tokens"])
+    starts = spark.sparkContext.broadcast(before)
 
     def numbered(batches):
         for b in batches:
             first = np.array([starts.value[p] for p in b.column("part").to_pylist()], np.int64)
             slots = feistel(first + b.column("no").to_numpy(), total, layout.seed)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), b.column("n_tokens"), b.column("doc_ids")], ["slot", "n_tokens", "doc_ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(slots), *b.columns[2:]], ["slot", *b.schema.names[2:]])
 
     shard = F.floor(F.col("slot") / layout.per_shard)
     # The text writer puts down the bytes as they are, and a line feed after each record.
-    (docs.mapInArrow(placed, "slot long, tokens binary").withColumn("shard", shard)
+    (sequences.select("part", "no", "tokens").mapInArrow(numbered, "slot long, tokens binary").withColumn("shard", shard)
      .repartition("shard").sortWithinPartitions("shard", "slot")
      .select("shard", F.col("tokens").cast("string").alias("value")).write.partitionBy("shard").text(path))
-    return (sequences.mapInArrow(numbered, "slot long, n_tokens int, doc_ids array<long>")
+    return (sequences.select("part", "no", "n_tokens", "doc_ids").mapInArrow(numbered, "slot long, n_tokens int, doc_ids array<long>")
             .select("slot", F.concat(F.lit(f"{path}/shard="), shard.cast("string")).alias("path"),
                     (F.pmod("slot", F.lit(layout.per_shard)) * layout.stride).alias("offset"), "n_tokens", "doc_ids"))
