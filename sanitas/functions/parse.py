@@ -35,11 +35,6 @@ def us_or_iso_date(col: Column) -> Column:
              .when(col.rlike(ISO_DATE_TEXT), F.try_to_date(col, "yyyy-MM-dd")))
 
 
-def point_text(lat: Column, lon: Column, scale: int = 7) -> Column:
-    """Render coordinates as ``lat,lon`` rounded to ``scale`` decimals; null if either is null."""
-    return F.concat(F.bround(lat, scale).cast("string"), F.lit(","), F.bround(lon, scale).cast("string"))
-
-
 def parse_point(col: Column) -> tuple[Column, Column]:
     """``(lat, lon)`` text to two doubles; text that is not two numbers gives nulls."""
     inner = F.translate(col, "()", "")
