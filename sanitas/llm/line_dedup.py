@@ -6,10 +6,13 @@ lines is named by the two runs of k lines in it. The starts with one name are an
 of the suffix array whose members share that many lines. Starts whose run occurs once
 leave after each round, so later rounds are small. In the intervals for ``min_lines`` all
 members but the earliest are later copies; overlapping ones add up to the longest runs.
+Shorter runs count too if they have enough words: a long paragraph is often a single line.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +25,17 @@ def _recurring(runs: DataFrame) -> DataFrame:
     return cut_lineage(runs.join(recurring(runs, ["a", "b"]), ["a", "b"]), "lines")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def _later_copies(runs: DataFrame, size: int) -> DataFrame:
+    """The lines of all ``runs`` of ``size`` lines but the earliest of each name."""
+    first = runs.groupBy("a", "b").agg(F.min(F.struct("id", "no")).alias("first"))
+    copies = runs.join(first, ["a", "b"]).where(F.struct("id", "no") > F.col("first"))
+    return copies.select("id", "version", F.explode(F.sequence(F.col("no"), F.col("no") + size - 1)).alias("no"))
+
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int | None = None) -> DataFrame:
     """Remove the lines of every run of ``min_lines`` or more lines that also starts
-    earlier: in a document of smaller doc_id, or before it in the same one. Blank lines
+    earlier: in a document of smaller doc_id, or before it in the same one. With
+    ``min_words``, runs of fewer lines that have so many words go as well. Blank lines
     don't count and stay.
 
     ``docs`` has doc_id and text; other columns are ignored. One row per input row:
@@ -35,18 +46,22 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     lines = docs.select("id", "version", F.posexplode(F.split("text", "\n", -1)).alias("at", "line")).where(F.trim("line") != "")
     order = Window.partitionBy("id", "version").orderBy("at")
     # Repeated rows are one document here. "next" counts only the lines that aren't blank.
-    named = lines.select("id", "version", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.reverse("line")).alias("b")).distinct()
-    runs = _recurring(named.withColumn("no", F.row_number().over(order)))
-    size = 1
+    named = lines.select("id", "version", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.reverse("line")).alias("b"),
+                         F.regexp_count("line", F.lit(r"\S+")).alias("words")).distinct()
+    # "upto" counts the words of the document up to the end of the run.
+    runs = _recurring(named.withColumn("no", F.row_number().over(order)).withColumn("upto", F.sum("words").over(order)))
+    size, wordy = 1, []
     while size < min_lines:
         step = min(size, min_lines - size)
-        later = runs.select("id", "version", (F.col("no") - step).alias("no"), F.col("a").alias("c"), F.col("b").alias("d"))
+        if min_words is not None:
+            wordy.append(_later_copies(runs.where(F.col("words") >= min_words), size))
+            step = 1  # a run of any number of lines may have enough words
+        later = runs.select("id", "version", (F.col("no") - step).alias("no"), F.col("a").alias("c"), F.col("b").alias("d"), F.col("upto").alias("end"))
         runs = _recurring(runs.join(later, ["id", "version", "no"]).select(
-            "id", "version", "at", "no", F.xxhash64("a", "b", "c", "d").alias("a"), F.xxhash64("d", "c", "b", "a").alias("b")))
+            "id", "version", "at", "no", F.xxhash64("a", "b", "c", "d").alias("a"), F.xxhash64("d", "c", "b", "a").alias("b"),
+            (F.col("words") + F.col("end") - F.col("upto")).alias("words"), F.col("end").alias("upto")))
         size += step
-    first = runs.groupBy("a", "b").agg(F.min(F.struct("id", "no")).alias("first"))
-    copies = runs.join(first, ["a", "b"]).where(F.struct("id", "no") > F.col("first"))
-    gone = copies.select("id", "version", F.explode(F.sequence(F.col("no"), F.col("no") + min_lines - 1)).alias("no"))
+    gone = reduce(DataFrame.unionByName, wordy, _later_copies(runs, min_lines))
     gone = cut_lineage(gone.groupBy("id", "version").agg(F.sort_array(F.collect_set("no")).alias("gone")), "lines")
 
     found = join_checked(docs, gone, ["id", "version"], "left", F.size("gone")).withColumn("lines", F.split("text", "\n", -1))

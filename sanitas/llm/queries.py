@@ -44,8 +44,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without runs of two or more lines that an earlier one has."""
-    return remove_repeated_lines(_table(spark, data_dir, "documents"), 2)
+    """Each document without runs of two or more lines, and without single lines of 20 or
+    more words, that an earlier one has. Short lines that are common on their own stay."""
+    return remove_repeated_lines(_table(spark, data_dir, "documents"), min_lines=2, min_words=20)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
