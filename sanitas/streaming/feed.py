@@ -111,24 +111,26 @@ def feed_activity(spark: SparkSession, feed_path: tuple[str, str], root: str) ->
 
 # Jobs keep their state per input: called again, they process only what is new. -------------------------------------------------------------------------------------
 
-def _feed_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """The folder of the feed's files and the pattern of their names. The feed is a folder
-    that files are added to, or a single file."""
+def _feed_and_state(spark: SparkSession, data_dir: str, job: str) -> tuple[tuple[str, str], str]:
+    """Where the feed is (the folder of its files and the pattern of their names), and the
+    folder for the state of ``job``. The feed is a folder that files are added to, or a
+    single file. A stream knows the files it has read by their paths, so a single file that
+    was rewritten is a new feed with a state of its own."""
     path = table_path(data_dir, "inspection_updates")
-    files = spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+    files = spark.read.format("binaryFile").load(path).select("path", "length", F.unix_micros("modificationTime").alias("modified")).limit(1).collect()
     if files and files[0].path.rstrip("/").endswith("/inspection_updates.parquet"):
-        return data_dir.rstrip("/"), "inspection_updates.parquet"
-    return path, "*.parquet"
+        folder = data_dir.rstrip("/")
+        return (folder, "inspection_updates.parquet"), stable_dir(spark, job, f"{folder}#{files[0].length}-{files[0].modified}")
+    return (path, "*.parquet"), stable_dir(spark, job, data_dir)
 
 
 def stream_ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = stable_dir(spark, "stream_ingest_updates", data_dir)
-    return ingest_updates(spark, read_raw(spark, data_dir), _feed_location(spark, data_dir), root)
+    return ingest_updates(spark, read_raw(spark, data_dir), *_feed_and_state(spark, data_dir, "stream_ingest_updates"))
 
 
 def stream_unnest_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unnest_feed(spark, _feed_location(spark, data_dir), stable_dir(spark, "stream_unnest_violations", data_dir))
+    return unnest_feed(spark, *_feed_and_state(spark, data_dir, "stream_unnest_violations"))
 
 
 def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_activity(spark, _feed_location(spark, data_dir), stable_dir(spark, "stream_feed_activity", data_dir))
+    return feed_activity(spark, *_feed_and_state(spark, data_dir, "stream_feed_activity"))

@@ -3,7 +3,10 @@ files, the query is stopped and restarted on the same checkpoint, and some event
 delivered again; the results must equal the batch computations over the whole feed."""
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sanitas.plans import staging, updates
@@ -53,3 +56,19 @@ def test_unnest_stream_emits_each_event_once_across_restarts(spark, tmp_path):
     cols = ["update_id", "inspection_id", "entry_no", "violation_id", "violation_title", "violation_comments"]
     assert_same_rows([tuple(r) for r in out.select(*cols).collect()],
                      [tuple(r) for r in expected.select(*cols).collect()])
+
+
+@pytest.mark.parametrize("job", [feed.stream_ingest_updates, feed.stream_unnest_violations, feed.stream_feed_activity])
+def test_rewritten_single_file_is_read_again(spark, tmp_path, job):
+    events = pq.read_table(os.path.join(data_dir("sf0.001"), "inspection_updates.parquet"))
+    half = events.num_rows // 2
+    for folder in ("rewritten", "new"):
+        os.mkdir(tmp_path / folder)
+        shutil.copy(os.path.join(data_dir("sf0.001"), "food_inspections.parquet"), tmp_path / folder)
+    pq.write_table(events.slice(0, half), tmp_path / "rewritten" / "inspection_updates.parquet")
+    before = [tuple(r) for r in job(spark, str(tmp_path / "rewritten")).collect()]
+    for folder in ("rewritten", "new"):
+        pq.write_table(events.slice(half), tmp_path / folder / "inspection_updates.parquet")
+    after = [tuple(r) for r in job(spark, str(tmp_path / "rewritten")).collect()]
+    assert_same_rows(after, [tuple(r) for r in job(spark, str(tmp_path / "new")).collect()])
+    assert sorted(map(str, after)) != sorted(map(str, before))
