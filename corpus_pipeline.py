@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.llm.decontamination import benchmark_hits
+from sanitas.llm.decontamination import without_hits
 from sanitas.llm.joins import join_checked, recurring
 from sanitas.llm.language import predict, train
 from sanitas.llm.queries import mixed, sharded
@@ -44,7 +44,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return _without(docs, benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("contaminated"))
+    return without_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def in_training_shares(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

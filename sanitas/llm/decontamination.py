@@ -46,6 +46,11 @@ def _passages(words: str, lengths: Column) -> Column:
             i.alias("at"), n.alias("n"), F.array_join(F.slice(words, i, n), " ").alias("passage"))))))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with id and version, which tell texts with the same doc_id apart."""
+    return docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("version"))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text; others are ignored) what it shares with the
     ``benchmark`` (item_id, text): doc_id, n_words, n_hit (words inside a shared passage),
@@ -56,7 +61,25 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text has no words. Items that agree on item_id are one; words shared with items whose
     item_id is null are hits, but these items are not counted. Rows that agree on doc_id
     are told apart by their text."""
-    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("version"))
+    docs = _keyed(docs)
+    hits = _hits(docs, benchmark)
+    ids = F.coalesce("items", F.array().cast("array<string>"))
+    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
+    return join_checked(docs, hits, ["id", "version"], "left", F.size(ids)).select(
+        "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"), n_hit.alias("n_hit"),
+        F.size(ids).cast("long").alias("n_items"), F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def without_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that share no passage with the
+    ``benchmark``. Each row is judged by its own text, whatever others have its doc_id."""
+    hits = _hits(_keyed(docs), benchmark).select(F.col("id").alias("_id"), F.col("version").alias("_version"))
+    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-(1 << 63))), "_version": F.xxhash64("text")})
+    return join_checked(keyed, hits, ["_id", "_version"], "left_anti").select(docs.columns)
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """n_hit and items of the texts (id, version) that share a passage with ``benchmark``."""
     items = cut_lineage(benchmark.select("item_id", _words("text").alias("words")).where("size(words) > 0"), "decontamination")
     length = F.least(F.size("words"), F.lit(WINDOW))
     passages = cut_lineage(items.select("item_id", F.explode(_passages("words", F.array(length))).alias("p"))
@@ -84,9 +107,4 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
            .groupBy("id", "version").agg(F.count(F.lit(1)).alias("n_hit")))
     found = (shared.select("id", "version", F.explode("items").alias("item")).distinct()
              .groupBy("id", "version").agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items")))
-    hits = cut_lineage(hit.join(found, ["id", "version"], "left"), "decontamination")
-    ids = F.coalesce("items", F.array().cast("array<string>"))
-    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return join_checked(docs, hits, ["id", "version"], "left", F.size(ids)).select(
-        "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"), n_hit.alias("n_hit"),
-        F.size(ids).cast("long").alias("n_items"), F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+    return cut_lineage(hit.join(found, ["id", "version"], "left"), "decontamination")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+from corpus_pipeline import without_benchmark
 from sanitas.llm.decontamination import benchmark_hits
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -50,6 +51,14 @@ def test_hits_are_those_of_plain_search(spark):
         assert sorted(map(tuple, got), key=str) == sorted(expected_hits(docs, items), key=str)
 
 
+def test_only_rows_with_a_passage_go(spark, tmp_path):
+    item = " ".join("k%d" % i for i in range(12))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(None, "clean"), (None, None), (7, "other text"), (8, "more")]
+    docs = spark.createDataFrame([*clean, (None, item), (7, "so " + item), (9, item)], "doc_id long, text string")
+    assert sorted(map(tuple, without_benchmark(spark, docs, str(tmp_path)).collect()), key=str) == sorted(clean, key=str)
+
+
 def test_empty_tables(spark):
     docs, items = case(1, False)
     table, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
