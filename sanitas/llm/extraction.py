@@ -7,6 +7,7 @@ fewer the more of it is links. The element with the most points holds the articl
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -18,6 +19,10 @@ _MARKUP = re.compile(
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 _BOILERPLATE = frozenset("nav header footer aside form menu dialog button fieldset".split())
+_ASIDE = frozenset("nav footer aside menu dialog button".split())
+_DISCUSSION = re.compile(r"comment|disqus|repl(?:y|ies)", re.I)
+#: Names such as has-sidebar say what is in an element, not what it is.
+_HOLDS = re.compile(r"(?<!\S)(?:has|with|without|no)[_-]\S*", re.I)
 _NAMED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _ROLES = re.compile(r"\b(?:navigation|banner|contentinfo|complementary|search|dialog|alert)\b", re.I)
@@ -25,13 +30,19 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "points")
+    __slots__ = ("tag", "parent", "boilerplate", "discussion", "dropped", "points", "free", "main", "article")
 
     def __init__(self, tag, parent, attributes=""):
-        self.tag, self.parent, self.points = tag, parent, 0.0
-        self.dropped = parent is not None and parent.dropped or tag in _BOILERPLATE and not (tag == "header" and parent.within("article"))
-        for name, value in _NAMES.findall(attributes) if attributes and not self.dropped and tag not in ("body", "html", "article", "main") else ():
-            self.dropped |= bool((_ROLES if name.lower() == "role" else _NAMED).search(value.strip("\"'")))
+        self.tag, self.parent, self.dropped, self.discussion = tag, parent, False, False
+        self.points = self.free = 0.0  # of all its text, and of that outside boilerplate in it
+        self.boilerplate = tag in _BOILERPLATE and not (tag == "header" and parent.within("article"))
+        named = False
+        for name, value in _NAMES.findall(attributes) if attributes and tag not in ("body", "html") else ():
+            value = value.strip("\"'")
+            named |= bool(_ROLES.search(value) if name.lower() == "role" else _NAMED.search(_HOLDS.sub("", value)))
+            self.discussion |= bool(_DISCUSSION.search(value))
+        self.main, self.article = tag == "main", tag == "article" and not named  # whether it is or holds one
+        self.boilerplate |= named and tag not in ("article", "main")
 
     def within(self, tag):
         at = self
@@ -40,14 +51,47 @@ class _Element:
         return at is not None
 
 
+def _points(text: str, links: float) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links)
+
+
+def _drop_boilerplate(elements: list[_Element], blocks: list[tuple[_Element, str, float]]) -> None:
+    """Mark what lies in boilerplate as dropped. An element that only looks like it stays:
+    one around the main element, or around the article or nearly all text of the page."""
+    for element, text, links in blocks:
+        points = _points(text, links)
+        element.points += points
+        element.free += points
+    root, loose_article = elements[0], False
+    for e in reversed(elements[1:]):
+        e.parent.points += e.points
+        e.parent.free += 0 if e.boilerplate else e.free
+        e.parent.main |= e.main
+        e.parent.article |= e.article
+    outside = {root}
+    for e in elements[1:]:
+        if e.parent in outside and not e.boilerplate:
+            outside.add(e)
+            loose_article |= e.tag == "article" and e.article
+    rest = root.free
+    for e in elements[1:]:
+        e.dropped = e.parent.dropped
+        if e.boilerplate and not e.dropped:
+            around_article = e.article and not loose_article and e.points >= rest
+            around_text = e.points > root.points / 2 and rest <= (0 if e.discussion else e.points / 4)
+            e.dropped = not (e.main or e.tag not in _ASIDE and (around_article or around_text))
+            rest += 0 if e.dropped else e.free
+
+
 def _blocks(html: str) -> list[tuple[_Element, str, float]]:
     """The blocks of text in page order: their element, text and share of links."""
     at, text, blocks, linked, in_link, end = _Element("", None), [], [], 0, False, 0
+    elements = [at]
 
     def close_block():
         nonlocal linked
         if text:
-            if not at.dropped and (joined := " ".join("".join(text).split())):
+            if joined := " ".join("".join(text).split()):
                 blocks.append((at, joined, min(1.0, linked / len(joined))))
             text.clear()
         linked = 0
@@ -76,6 +120,7 @@ def _blocks(html: str) -> list[tuple[_Element, str, float]]:
             if tag in ("li", "tr", "td", "th", "dt", "dd", "option") and at.tag == tag:
                 at = at.parent
             at = _Element(tag, at, m[4])
+            elements.append(at)
         elif at.within(tag):
             while at.tag != tag:
                 at = at.parent
@@ -83,7 +128,8 @@ def _blocks(html: str) -> list[tuple[_Element, str, float]]:
     if len(html) > end:
         text.append(unescape(html[end:]))
     close_block()
-    return blocks
+    _drop_boilerplate(elements, blocks)
+    return [b for b in blocks if not b[0].dropped]
 
 
 def main_text(html: str) -> str:
@@ -93,7 +139,7 @@ def main_text(html: str) -> str:
         return ""
     passed: dict[_Element, float] = {}
     for element, text, links in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links)
+        points = _points(text, links)
         to, part = element.parent if element.tag in ("p", "li", "td", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6") else element, 1.0
         while to is not None and part > 0.1:
             passed[to] = passed.get(to, 0.0) + points * part
@@ -104,6 +150,12 @@ def main_text(html: str) -> str:
     while best.parent is not None and best.parent.within("article"):
         best = best.parent  # parts of an article belong together
     enough = 0.2 * passed.get(best, 0.0)
+    length, linked = Counter(), Counter()  # of the text of each element beside the best
+    for element, text, links in blocks:
+        while element is not None and element.parent is not best.parent:
+            element = element.parent
+        length[element] += len(text)
+        linked[element] += len(text) * links
 
     def kept(element, text, links):
         at = element
@@ -111,8 +163,9 @@ def main_text(html: str) -> str:
             if at is best:
                 return True
             if at.parent is best.parent and best.parent is not None:
-                # Next to the best: other large parts of it, and plain paragraphs.
-                return passed.get(at, 0.0) >= max(enough, 10) or at.tag == "p" and len(text) > 80 and links < 0.25 and best.tag not in ("article", "main")
+                # Next to the best: other large parts of it and, where no element says what
+                # the article is, all that isn't mostly links.
+                return passed.get(at, 0.0) >= max(enough, 10) or linked[at] < 0.5 * length[at] and best.tag not in ("article", "main")
             at = at.parent
         return False
 

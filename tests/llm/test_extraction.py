@@ -20,6 +20,24 @@ def test_page_without_article_element():
     assert main_text(page) == "\n\n".join(["Head", LONG, LONG, "Short."])
 
 
+def test_wrapper_named_after_what_it_holds():
+    for wrapper in ('class="content has-sidebar"', 'id="share-page"'):
+        for article in ("article", "main", "div"):
+            page = f"<body><div {wrapper}><{article}><p>{LONG}</p><p>{LONG}</p></{article}><div class=sidebar><p>{LONG}</p></div></div></body>"
+            assert main_text(page) == f"{LONG}\n\n{LONG}", (wrapper, article)
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    comments = f"<article class=comment-body><p>{LONG}</p></article>" * 9
+    assert main_text(f"<body><div><p>{LONG}</p></div><div class=comments-area>{comments}</div></body>") == LONG
+
+
+def test_headings_and_short_sections_beside_the_text():
+    page = f"""<body><div><h1>Head</h1><div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><section><p>The end.</p></section>
+    <div><a href=1>One</a> <a href=2>Two</a></div></div></body>"""
+    assert main_text(page) == "\n\n".join(["Head", LONG, LONG, LONG, "The end."])
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 5), (2, None, "", 5), (3, "u", "plain  text", 5), (None, "u", "<p>open <b>bold", 5), (5, "u", "<nav>x</nav><script>y", 5),
             (6, "u", "<div>" * 3000 + "deep" + "</p></span>" * 99, 5), (7, "u", "a <3 b & c", 5), (1, "u", None, 5)]
