@@ -1,11 +1,12 @@
 """Removes passages that an earlier text already has, at the granularity of words.
 
-The method is recompression. Every text is a sequence of word symbols. A round gives runs
-of one symbol, and then pairs of neighbours, a new symbol each. A symbol's name is a hash
+Recompression chooses where to look, and hashes of the words find the repeats. Every text
+is a sequence of word symbols. A round gives runs of one symbol, and then pairs of
+neighbours, a new symbol each. A symbol's name is a hash
 of what it stands for, so all tasks give equal text equal names without an exchange.
-Inside equal passages the symbols are the same wherever the passage stands; the shared
-ones reveal repeats, and the words themselves verify them (see ``repeats``). Two rounds
-are made: after more of them the symbols near the ends of a passage, which depend on the
+Inside equal passages the symbols are the same wherever the passage stands, so the anchors
+that they place are too. The symbols themselves are not compared: windows of words around
+the anchors are, by their hashes (see ``repeats``). Two rounds are made: after more of them the symbols near the ends of a passage, which depend on the
 words around it, would reach across a whole window of 20 words.
 """
 
