@@ -5,7 +5,8 @@ are dropped by a stateful ``dropDuplicates`` on update_id, with no watermark, so
 arriving arbitrarily late is still processed, never discarded. Each micro-batch is
 written by ``foreachBatch`` into a folder named after its batch id, in overwrite mode:
 when a restarted query replays a batch from its checkpoint, it rewrites the same folder,
-so every event lands exactly once.
+so every event lands exactly once. The update_ids seen so far are kept in RocksDB, which
+holds them on disk, so they need not fit in memory.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from sanitas.functions.parse import us_or_iso_date
 from sanitas.plans import staging, updates
 from sanitas.session import stable_dir
+from sanitas.sources.store import publish
 from sanitas.sources.tables import RAW_COLUMNS, read_raw, table_path
 
 LATE_AFTER_DAYS = 30
@@ -36,8 +38,17 @@ def utc_day(ts) -> F.Column:
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, query_builder, checkpoint: str):
+    before = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+    try:  # a query keeps the settings that it starts with
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE_KEY, before)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
@@ -50,16 +61,23 @@ def ingest_updates(spark: SparkSession, base: DataFrame, feed_path: tuple[str, s
     Each micro-batch writes only the winning events of its own rows into a folder named
     after its batch id, so a batch costs work in proportion to its size, and a replayed
     batch overwrites its own folder. Because the winner is a maximum, the current winner
-    per inspection is the maximum over all batch folders, computed when the table is read."""
+    per inspection is the maximum over all batch folders.
+
+    Each batch then publishes the merged table as a new version under ``root``/merged.
+    A replayed batch publishes the same rows again, and readers of the table see a whole
+    version at any time."""
     winners_root = f"{root}/winners"
 
+    def merged() -> DataFrame:
+        return updates.apply_winners(base, updates.winners(spark.read.parquet(winners_root).drop("batch")))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         updates.winners(batch).write.mode("overwrite").parquet(f"{winners_root}/batch={batch_id}")
+        publish({"inspections": merged()}, f"{root}/merged", {"batch": batch_id})
 
-    _run(feed_stream(spark, *feed_path).writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    if not _has_batches(spark, winners_root):
-        return base.select(*RAW_COLUMNS)
-    return updates.apply_winners(base, updates.winners(spark.read.parquet(winners_root).drop("batch")))
+    _run(spark, feed_stream(spark, *feed_path).writeStream.foreachBatch(merge), f"{root}/checkpoint")
+    # Not the published table: ``base`` may have changed since the last batch.
+    return merged() if _has_batches(spark, winners_root) else base.select(*RAW_COLUMNS)
 
 
 def _has_batches(spark: SparkSession, path: str) -> bool:
@@ -79,7 +97,7 @@ def unnest_feed(spark: SparkSession, feed_path: tuple[str, str], root: str) -> D
         upserts = batch.where(F.col("change_type") == "upsert")
         staging.write_unnested(upserts, f"{root}/unnested/batch={batch_id}", extra=["update_id", "published_at"])
 
-    _run(feed_stream(spark, *feed_path).writeStream.foreachBatch(write), f"{root}/checkpoint")
+    _run(spark, feed_stream(spark, *feed_path).writeStream.foreachBatch(write), f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/unnested").where("kind = 'entry'").select(
         "update_id", "published_at", "inspection_id", "entry_no", "violation_id", "violation_title",
         "violation_comments")
@@ -99,7 +117,7 @@ def feed_activity(spark: SparkSession, feed_path: tuple[str, str], root: str) ->
             F.count(F.lit(1)).alias("n_events"), F.count_if(late).alias("n_late"))
         partial.write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
 
-    _run(feed_stream(spark, *feed_path).writeStream.foreachBatch(write), f"{root}/checkpoint")
+    _run(spark, feed_stream(spark, *feed_path).writeStream.foreachBatch(write), f"{root}/checkpoint")
     partials = spark.read.parquet(f"{root}/partials")
     per_inspection = partials.groupBy("day", "change_type", "inspection_id").agg(
         F.sum("n_events").alias("n_events"), F.sum("n_late").alias("n_late"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanitas.plans import staging, updates
+from sanitas.sources.store import read_published
 from sanitas.sources.tables import RAW_COLUMNS
 from sanitas.streaming import feed
 from tests.conftest import assert_same_rows, data_dir
@@ -41,6 +42,19 @@ def test_ingest_survives_restart_and_redelivery(spark, tmp_path):
                      [tuple(r) for r in updates.apply_updates(base, everything).collect()])
 
 
+def test_each_batch_publishes_the_merged_table(spark, tmp_path):
+    schema, parts = _feed_parts(spark, "sf0.001")
+    base = spark.read.parquet(os.path.join(data_dir("sf0.001"), "food_inspections.parquet")).select(*RAW_COLUMNS)
+    feed_dir, state, so_far = str(tmp_path / "feed"), str(tmp_path / "state"), []
+    for part in parts[:2]:
+        so_far += part
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(feed_dir)
+        feed.ingest_updates(spark, base, (feed_dir, "*.parquet"), state)
+        assert_same_rows([tuple(r) for r in read_published(spark, f"{state}/merged", "inspections").collect()],
+                         [tuple(r) for r in updates.apply_updates(base, spark.createDataFrame(so_far, schema)).collect()])
+    assert list((tmp_path / "state" / "checkpoint" / "state").rglob("*.zip"))  # RocksDB's snapshots or change logs
+
+
 def test_unnest_stream_emits_each_event_once_across_restarts(spark, tmp_path):
     schema, parts = _feed_parts(spark, "odd")
     feed_dir, state = str(tmp_path / "feed"), str(tmp_path / "state")
