@@ -12,12 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanitas.llm.byte_pairs import decode_ids, encode_texts
 from sanitas.llm.decontamination import benchmark_hits
 from sanitas.llm.extraction import extract_pages
 from sanitas.llm.language import held_out, predict, train
 from sanitas.llm.line_dedup import remove_repeated_lines
 from sanitas.llm.mixing import mix
 from sanitas.llm.passage_dedup import remove_repeated_passages
+from sanitas.llm.ranked_search import best_documents
 from sanitas.llm.simhash import near_duplicates
 from sanitas.llm.substring_dedup import remove_repeated_bytes
 from sanitas.llm.token_shards import write_token_shards
@@ -98,3 +100,17 @@ def sharded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token sequences of all documents and where in which shard they stand."""
     return sharded(_table(spark, data_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each document and the text that they decode to, as digests. The
+    tokenizer's file lies in the folder ``tokenizer_dir``, by default the one that
+    TOKENIZER_DIR names."""
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_bytes()
+    encoded = decode_ids(encode_texts(_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
