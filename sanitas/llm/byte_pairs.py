@@ -25,7 +25,7 @@ from sanitas.llm.repeats import _steps
 #: How a byte-level vocabulary splits text into words.
 WORDS = regex.compile(r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words that a task remembers, at some 200 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 350_000
 _NONE = 1 << 40
 _NEVER = np.int64(_NONE)
 
