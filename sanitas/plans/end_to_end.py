@@ -33,9 +33,9 @@ def _stage(spark: SparkSession, root: str, name: str, build) -> DataFrame:
 INPUTS = ("food_inspections", "inspection_updates", "edit_rules", "address_points")
 
 
-def input_state(spark: SparkSession, data_dir: str) -> str:
+def input_state(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> str:
     """Changes whenever a file of the input tables is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, n) for n in INPUTS])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, n) for n in names or INPUTS])
     state = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
     return "-".join(map(str, state.agg(F.count("h"), F.sum("h")).first()))
 

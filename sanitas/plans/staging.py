@@ -63,9 +63,10 @@ def date_rejects(raw: DataFrame) -> DataFrame:
                      & us_or_iso_date(F.col("inspection_date")).isNull()).select("inspection_id", "inspection_date")
 
 
-def clean_licensees(licensees: DataFrame, rules: DataFrame) -> DataFrame:
-    """Apply the edit rules, then parse the license number and default a blank state."""
-    edited = apply_edit_rules(licensees.select(*LICENSEE_COLUMNS), rules)
+def clean_licensees(licensees: DataFrame, rules: DataFrame, gate_counts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Apply the edit rules, then parse the license number and default a blank state.
+    ``gate_counts`` is needed where ``licensees`` are only a part of the table."""
+    edited = apply_edit_rules(licensees.select(*LICENSEE_COLUMNS), rules, gate_counts=gate_counts)
     return edited.select(
         "inspection_id", "dba_name", "aka_name",
         license_number(F.col("license_no")).alias("license_no"),

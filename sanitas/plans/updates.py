@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanitas.session import fresh_dir
+from sanitas.sources.ranged import RangedTables
 from sanitas.sources.tables import RAW_COLUMNS
 
 RECORD_COLUMNS = [c for c in RAW_COLUMNS if c != "inspection_id"]
@@ -53,3 +55,32 @@ def high_water_mark(events: DataFrame) -> DataFrame:
     """The highest published_at and update_id applied, for the merge record."""
     return events.agg(F.max("published_at").alias("max_published_at"), F.max("update_id").alias("max_update_id"),
                       F.count(F.lit(1)).alias("n_events"))
+
+
+# Merging into stored tables: the records, and a mark of the last event applied to each id.
+STORED_KEYS = {"records": "inspection_id", "marks": "inspection_id"}
+MARK_COLUMNS = ["inspection_id", "published_at", "update_id"]
+
+
+def first_tables(base: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+    """What to store before any of ``events`` is applied."""
+    return {"records": base.select(*RAW_COLUMNS), "marks": events.select(*MARK_COLUMNS).limit(0)}
+
+
+def news(store: RangedTables, events: DataFrame) -> DataFrame:
+    """The winning events that are newer than what ``store`` has of their inspections, as a
+    written table. Events that were applied before, or that come after a newer one, are none."""
+    path = fresh_dir(store.spark, "events")
+    winners(events).write.parquet(path)
+    won = store.spark.read.parquet(path)
+    marks = store.read("marks", store.keys_of("marks", won)).select("inspection_id", F.struct("published_at", "update_id").alias("_mark"))
+    newer = won.join(marks, "inspection_id", "left").where(
+        F.col("_mark").isNull() | (F.struct("published_at", "update_id") > F.col("_mark"))).drop("_mark")
+    newer.write.parquet(f"{path}-new")
+    return store.spark.read.parquet(f"{path}-new")
+
+
+def record_changes(store: RangedTables, newer: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """The changes that ``newer`` events make to the stored tables."""
+    keys = store.keys_of("records", newer)
+    return {"records": (newer.where("change_type = 'upsert'").select(*RAW_COLUMNS), keys), "marks": (newer.select(*MARK_COLUMNS), keys)}

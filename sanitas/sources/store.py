@@ -58,18 +58,25 @@ def publish(tables: dict[str, DataFrame], root: str, meta: dict | None = None) -
     if not tables:
         raise ValueError("nothing to publish")
     spark = next(iter(tables.values())).sparkSession
-    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    version = new_version()
     folder = f"{root.rstrip('/')}/versions/{version}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    record = {"version": version, "tables": ",".join(sorted(tables))}
-    for key, value in (meta or {}).items():
-        record[key] = str(value)
-    spark.createDataFrame([record]).coalesce(1).write.mode("errorifexists").json(
-        f"{root.rstrip('/')}/_log/{version}")
+    commit(spark, root, version, {"tables": ",".join(sorted(tables))} | (meta or {}))
     return folder
 
 
+def new_version() -> str:
+    """A name that sorts after those of earlier versions."""
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def commit(spark: SparkSession, root: str, version: str, record: dict) -> None:
+    """Make ``version`` the current one of the set under ``root``."""
+    row = {"version": version} | {key: str(value) for key, value in record.items()}
+    spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_log/{version}")
+
+
 def current_version(spark: SparkSession, root: str) -> dict | None:
     """The newest commit record of a published set, or None before the first commit."""
     try:

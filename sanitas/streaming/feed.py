@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.functions.parse import us_or_iso_date
-from sanitas.plans import staging, updates
+from sanitas.plans import end_to_end, staging, updates
 from sanitas.session import stable_dir
-from sanitas.sources.store import publish
+from sanitas.sources.ranged import RangedTables
 from sanitas.sources.tables import RAW_COLUMNS, read_raw, table_path
 
 LATE_AFTER_DAYS = 30
@@ -58,35 +58,26 @@ def ingest_updates(spark: SparkSession, base: DataFrame, feed_path: tuple[str, s
     """Merge the streamed feed into ``base``; the result equals the batch merge of the
     whole feed.
 
-    Each micro-batch writes only the winning events of its own rows into a folder named
-    after its batch id, so a batch costs work in proportion to its size, and a replayed
-    batch overwrites its own folder. Because the winner is a maximum, the current winner
-    per inspection is the maximum over all batch folders.
-
-    Each batch then publishes the merged table as a new version under ``root``/merged.
-    A replayed batch publishes the same rows again, and readers of the table see a whole
-    version at any time."""
-    winners_root = f"{root}/winners"
-
-    def merged() -> DataFrame:
-        return updates.apply_winners(base, updates.winners(spark.read.parquet(winners_root).drop("batch")))
+    The merged table lies under ``root``/merged by ranges of inspection_id. A micro-batch
+    rewrites the ranges that its events fall in and makes them current in one step, so its
+    cost follows its own size, and readers see a whole table at any time. With each
+    inspection goes a mark of the last event applied to it: a replayed batch finds nothing
+    newer, and an event that arrives after a later one changes nothing."""
+    if not merged_records(spark, root).tables:
+        merged_records(spark, root).create(updates.first_tables(base, spark.read.option("pathGlobFilter", feed_path[1]).parquet(feed_path[0])))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates.winners(batch).write.mode("overwrite").parquet(f"{winners_root}/batch={batch_id}")
-        publish({"inspections": merged()}, f"{root}/merged", {"batch": batch_id})
+        store = merged_records(spark, root)
+        newer = updates.news(store, batch)
+        store.replace(updates.record_changes(store, newer), {"batch": batch_id})
 
     _run(spark, feed_stream(spark, *feed_path).writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    # Not the published table: ``base`` may have changed since the last batch.
-    return merged() if _has_batches(spark, winners_root) else base.select(*RAW_COLUMNS)
+    return merged_records(spark, root).read("records")
 
 
-def _has_batches(spark: SparkSession, path: str) -> bool:
-    """Whether any micro-batch has written under ``path`` yet."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def merged_records(spark: SparkSession, root: str) -> RangedTables:
+    """The tables that ``ingest_updates`` keeps under ``root``."""
+    return RangedTables(spark, f"{root}/merged", updates.STORED_KEYS)
 
 
 def unnest_feed(spark: SparkSession, feed_path: tuple[str, str], root: str) -> DataFrame:
@@ -143,7 +134,10 @@ def _feed_and_state(spark: SparkSession, data_dir: str, job: str) -> tuple[tuple
 
 
 def stream_ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_updates(spark, read_raw(spark, data_dir), *_feed_and_state(spark, data_dir, "stream_ingest_updates"))
+    feed, state = _feed_and_state(spark, data_dir, "stream_ingest_updates")
+    # A new export starts anew, with the whole feed.
+    export = end_to_end.input_state(spark, data_dir, ["food_inspections"])
+    return ingest_updates(spark, read_raw(spark, data_dir), feed, f"{state}/export-{export}")
 
 
 def stream_unnest_violations(spark: SparkSession, data_dir: str) -> DataFrame:

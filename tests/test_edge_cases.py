@@ -79,7 +79,7 @@ def test_nearest_points_across_longitude_180(spark):
 
 def test_a_new_export_at_the_same_place_is_run_anew(spark, tmp_path):
     for name in ("food_inspections", "inspection_updates", "edit_rules", "address_points"):
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
     rows = lambda: {r.table_name: r.n_rows for r in jobs.run_end_to_end(spark, str(tmp_path)).collect()}
     first = rows()
     assert rows() == first
@@ -92,7 +92,7 @@ def test_a_new_export_at_the_same_place_is_run_anew(spark, tmp_path):
 @pytest.mark.parametrize("job", [feed.stream_feed_activity, feed.stream_ingest_updates])
 def test_a_feed_stored_as_a_folder_resumes(spark, tmp_path, job):
     events = spark.read.parquet(f"{data_dir('sf0.001')}/inspection_updates.parquet").orderBy("update_id")
-    shutil.copy(f"{data_dir('sf0.001')}/food_inspections.parquet", tmp_path)
+    shutil.copyfile(f"{data_dir('sf0.001')}/food_inspections.parquet", tmp_path / "food_inspections.parquet")
     path = f"{tmp_path}/inspection_updates.parquet"
     half = events.agg(F.percentile_approx("update_id", 0.5)).first()[0]
     events.where(F.col("update_id") <= half).write.parquet(path)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanitas.plans import staging, updates
-from sanitas.sources.store import read_published
+from sanitas.sources.ranged import RangedTables
 from sanitas.sources.tables import RAW_COLUMNS
 from sanitas.streaming import feed
 from tests.conftest import assert_same_rows, data_dir
@@ -50,11 +50,33 @@ def test_each_batch_publishes_the_merged_table(spark, tmp_path):
         so_far += part
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(feed_dir)
         feed.ingest_updates(spark, base, (feed_dir, "*.parquet"), state)
-        assert_same_rows([tuple(r) for r in read_published(spark, f"{state}/merged", "inspections").collect()],
+        assert_same_rows([tuple(r) for r in feed.merged_records(spark, state).read("records").collect()],
                          [tuple(r) for r in updates.apply_updates(base, spark.createDataFrame(so_far, schema)).collect()])
     assert list((tmp_path / "state" / "checkpoint" / "state").rglob("*.zip"))  # RocksDB's snapshots or change logs
 
 
+def test_a_small_batch_rewrites_only_its_ranges(spark, tmp_path):
+    events = spark.read.parquet(os.path.join(data_dir("sf0.01"), "inspection_updates.parquet"))
+    base = spark.read.parquet(os.path.join(data_dir("sf0.01"), "food_inspections.parquet")).select(*RAW_COLUMNS)
+    open_ = lambda: RangedTables(spark, f"{tmp_path}/merged", updates.STORED_KEYS, range_rows=200)
+    open_().create(updates.first_tables(base, events))
+    before = open_().tables["records"]
+    assert len(before["ranges"]) > 5
+    low = min(int(r) for r in before["ranges"])
+    few = events.where(F.expr(f"inspection_id div {before['width']} = {low}"))
+    for _ in range(2):  # the second time, there is nothing newer
+        store = open_()
+        store.replace(updates.record_changes(store, updates.news(store, few)))
+        now = open_().tables["records"]["ranges"]
+        assert {r for r in now if now[r] != before["ranges"].get(r)} <= {str(low)}
+        assert_same_rows([tuple(r) for r in open_().read("records").collect()], [tuple(r) for r in updates.apply_updates(base, few).collect()])
+    assert spark.read.json(f"{tmp_path}/merged/_log/*").count() == 2
+    # Older events that arrive late don't undo newer ones.
+    store = open_()
+    store.replace(updates.record_changes(store, updates.news(store, events)))
+    assert_same_rows([tuple(r) for r in open_().read("records").collect()], [tuple(r) for r in updates.apply_updates(base, events).collect()])
+
+
 def test_unnest_stream_emits_each_event_once_across_restarts(spark, tmp_path):
     schema, parts = _feed_parts(spark, "odd")
     feed_dir, state = str(tmp_path / "feed"), str(tmp_path / "state")
@@ -78,7 +100,7 @@ def test_rewritten_single_file_is_read_again(spark, tmp_path, job):
     half = events.num_rows // 2
     for folder in ("rewritten", "new"):
         os.mkdir(tmp_path / folder)
-        shutil.copy(os.path.join(data_dir("sf0.001"), "food_inspections.parquet"), tmp_path / folder)
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), "food_inspections.parquet"), tmp_path / folder / "food_inspections.parquet")
     pq.write_table(events.slice(0, half), tmp_path / "rewritten" / "inspection_updates.parquet")
     before = [tuple(r) for r in job(spark, str(tmp_path / "rewritten")).collect()]
     for folder in ("rewritten", "new"):
