@@ -23,8 +23,8 @@ from sanitas.operators.filters import any_null, filter_any_null, filter_repairab
 from sanitas.operators.integrity import dependency_conflicts, null_key_rows, orphans, orphans_of_all
 from sanitas.operators.recipe import read_recipe, replay
 from sanitas.operators.spelling import nearest_spelling
-from sanitas.plans import (audit, businesses, end_to_end, history, lenient, repair, reports, rule_table, staging, strict,
-                           updates, visits)
+from sanitas.plans import (audit, businesses, end_to_end, history, lenient, refresh, repair, reports, rule_table, staging,
+                           strict, updates, visits)
 from sanitas.session import cut_lineage, fresh_dir, stable_dir
 from sanitas.sources import csv as csv_io
 from sanitas.sources.landing import land
@@ -719,16 +719,16 @@ def apply_inspection_updates(spark: SparkSession, d: str) -> DataFrame:
 
 def refresh_lenient_tables(spark: SparkSession, d: str) -> DataFrame:
     """Bring the published lenient tables up to date with the change feed; returns what
-    changed in each. Readers see the earlier version until all five new tables are complete."""
-    root = stable_dir(spark, "refresh_lenient_tables", d)
-    t, refreshed = Inputs(spark, d), Inputs(spark, d)
+    changed in each. The first call builds them; another one finds nothing new in the same
+    feed. Readers see the earlier tables until all five are complete."""
+    t = Inputs(spark, d)
+    # Another export, rule table or gazetteer makes other tables.
+    state = end_to_end.input_state(spark, d, ["food_inspections", "edit_rules", "address_points"])
+    store = refresh.stored_tables(spark, stable_dir(spark, "refresh_lenient_tables", f"{d}#{state}"))
     events = t.table("inspection_updates")
-    refreshed.raw = cut_lineage(updates.apply_updates(t.raw, events))
-    mark = updates.high_water_mark(events).first()
-    before = lenient.read_repaired(spark, publish(vars(t.stored_lenient), root))
-    after = lenient.read_repaired(spark, publish(vars(refreshed.stored_lenient), root, {
-        "max_published_at": mark["max_published_at"], "max_update_id": mark["max_update_id"]}))
-    return lenient.table_changes(before, after)
+    if not store.tables:
+        refresh.build(store, t.raw, events, t.rules, t.points)
+    return refresh.apply(store, events, t.rules, t.points)
 
 
 def run_end_to_end(spark: SparkSession, d: str) -> DataFrame:

@@ -160,7 +160,7 @@ def cascade_remove_orphans(tables: dict[str, DataFrame], root: str, references=C
         return df.sparkSession.read.parquet(f"{root}/{name}/pass-{n}")
 
     current = {name: store(df, name, 0) for name, df in tables.items()}
-    before = _counts(current)
+    before = row_counts(current)
     counts = dict(before)
     passes = 0
     # Every pass only removes rows, so the loop ends; on a reference graph without
@@ -185,7 +185,7 @@ def cascade_remove_orphans(tables: dict[str, DataFrame], root: str, references=C
     return current, before, counts, passes
 
 
-def _counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several tables in one job."""
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
     union = parts[0]
@@ -216,17 +216,19 @@ def lenient_checks(repaired: Repaired) -> DataFrame:
     return out
 
 
+def row_changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """How many rows ``old`` and ``new`` have, and how many were removed and added. Rows are
+    compared whole and as often as they repeat."""
+    both = old.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        new.select("*", F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+    rows = both.groupBy(*old.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    return rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(label) for n, label in [
+        (F.col("_old"), "n_before"), (F.greatest(F.col("_old") - F.col("_new"), F.lit(0)), "n_removed"),
+        (F.greatest(F.col("_new") - F.col("_old"), F.lit(0)), "n_added"), (F.col("_new"), "n_after")]]).select(
+        F.lit(name).alias("table_name"), "*")
+
+
 def table_changes(before: Repaired, after: Repaired) -> DataFrame:
-    """Per table, its rows before and after and how many were removed and added. Rows are
-    compared whole (citations without their position) and as often as they repeat."""
-    def changes(name: str) -> DataFrame:
-        old, new = (getattr(t, name).drop("index") for t in (before, after))
-        both = old.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
-            new.select("*", F.lit(0).alias("_old"), F.lit(1).alias("_new")))
-        rows = both.groupBy(*old.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
-        return rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(label) for n, label in [
-            (F.col("_old"), "n_before"), (F.greatest(F.col("_old") - F.col("_new"), F.lit(0)), "n_removed"),
-            (F.greatest(F.col("_new") - F.col("_old"), F.lit(0)), "n_added"), (F.col("_new"), "n_after")]]).select(
-            F.lit(name).alias("table_name"), "*")
-
-    return reduce(DataFrame.unionByName, [changes(f.name) for f in fields(before)])
+    """What changed in each table; citations are compared without their position."""
+    return reduce(DataFrame.unionByName, [
+        row_changes(f.name, *(getattr(t, f.name).drop("index") for t in (before, after))) for f in fields(before)])
