@@ -21,7 +21,7 @@ from sanitas.operators import profile as prof
 from sanitas.operators.edits import apply_edit_rules
 from sanitas.operators.filters import any_null, filter_any_null, filter_repairable, frequency_band
 from sanitas.operators.integrity import dependency_conflicts, null_key_rows, orphans, orphans_of_all
-from sanitas.operators.recipe import read_recipe, replay
+from sanitas.operators.recipe import read_recipe, replay, reshape
 from sanitas.operators.spelling import nearest_spelling
 from sanitas.plans import (audit, businesses, end_to_end, history, lenient, refresh, repair, reports, rule_table, staging,
                            strict, updates, visits)
@@ -320,6 +320,16 @@ def replay_cleaning_recipe(spark: SparkSession, d: str) -> DataFrame:
     return steps
 
 
+def replay_unnesting_recipe(spark: SparkSession, d: str) -> DataFrame:
+    """Unpack the violation texts by the recorded recipe, write the entries and the rejects,
+    and return what each step did."""
+    rows, steps = reshape(Inputs(spark, d).raw.select("inspection_id", "violations"), read_recipe("unnest_violations"))
+    unnested, root = staging.typed_entries(rows), fresh_dir(spark, "replay_unnesting_recipe")
+    overwrite(unnested.entries, f"{root}/violations")
+    overwrite(unnested.rejects, f"{root}/rejects")
+    return steps
+
+
 def clean_licensees(spark: SparkSession, d: str) -> DataFrame:
     """Licensee columns with the ordered, gated edit rules applied."""
     t = Inputs(spark, d)

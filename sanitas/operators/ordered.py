@@ -1,17 +1,24 @@
 """Order-dependent operators without a single-partition window.
 
 A window without ``partitionBy`` moves the whole table into one task. These operators
-range-partition the rows by the order key instead, work inside each range with an
-ordinary window, and then join back a tiny per-range table (one row per range, so its
-size is bounded by the partition count) that carries offsets or values across ranges.
+range-partition the rows by the order key instead, which moves them once. Each range is
+sorted and read from its first row to its last, with what is needed of the rows before
+carried along from batch to batch. What lies in earlier ranges comes from a tiny table with
+one row per range, so its size is bounded by the partition count.
 The ranges are written first: Spark draws their borders from a sample, and two uses of an
 unwritten result could be cut at different ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sanitas.session import cut_lineage
 
@@ -20,21 +27,39 @@ def _sort_keys(order_cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order_cols]
 
 
-def _ranged(df: DataFrame, order_cols: list[str], n_parts: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return cut_lineage(df.repartitionByRange(n, *_sort_keys(order_cols)).withColumn("_range", F.spark_partition_id()), "ranges")
+def ordered_scan(df: DataFrame, order_cols: list[str], added: list[T.StructField], step: Callable, n_parts: int | None = None) -> DataFrame:
+    """``df`` as a written table in ranges of ``order_cols`` (ascending, nulls last), with the
+    ``added`` columns, the number of the row's range and its position there (_range, _row).
+
+    ``step`` sees the rows of a range in order. It takes a batch of them and what it has
+    carried on from the batch before (None at the start of a range), and returns the added
+    columns and what to carry on."""
+    def scan(batches):
+        carried, row = None, 0
+        for batch in batches:
+            if batch.num_rows:
+                columns, carried = step(batch, carried)
+                places = pa.array(np.arange(row, row + batch.num_rows))
+                row += batch.num_rows
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns, places], [*batch.schema.names, *[f.name for f in added], "_row"])
+
+    n = n_parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = _sort_keys(order_cols)
+    schema = T.StructType([*df.schema.fields, *added, T.StructField("_row", T.LongType())])
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).mapInArrow(scan, schema)
+    return cut_lineage(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def rows_before(df: DataFrame, order_cols: list[str], weight: str | None = None,
                 name: str = "_before", n_parts: int | None = None) -> DataFrame:
     """Add ``name``: the total weight (row count when ``weight`` is None) of the rows that
     sort strictly before each row. Rows must be unique on ``order_cols``."""
-    w_col = F.col(weight) if weight else F.lit(1).cast("bigint")
-    ranged = _ranged(df, order_cols, n_parts).withColumn("_w", w_col)
-    local = Window.partitionBy("_range").orderBy(*_sort_keys(order_cols)).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))
+    def step(batch, total):
+        sums = np.cumsum(weights := batch.column("_w").to_numpy()) + (total or 0)
+        return [pa.array(sums - weights)], int(sums[-1])
+
+    weighted = df.withColumn("_w", F.coalesce(F.col(weight).cast("bigint"), F.lit(0).cast("bigint")) if weight else F.lit(1).cast("bigint"))
+    ranged = ordered_scan(weighted, order_cols, [T.StructField("_local", T.LongType())], step, n_parts)
     totals = ranged.groupBy("_range").agg(F.sum("_w").alias("_total"))
     # One row per range: a window over it is tiny.
     offsets = totals.withColumn(
@@ -43,7 +68,7 @@ def rows_before(df: DataFrame, order_cols: list[str], weight: str | None = None,
     ).select("_range", "_offset")
     return (ranged.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_range", "_w", "_local", "_offset"))
+            .drop("_range", "_row", "_w", "_local", "_offset"))
 
 
 def rank_index(df: DataFrame, order_cols: list[str], name: str = "index",
@@ -65,31 +90,24 @@ def fill_down(df: DataFrame, col: str, order_cols: list[str], out: str | None =
     ``order_cols`` order; a null with no earlier value stays null. Among rows that tie on
     ``order_cols``, non-null values come first.
 
-    Repeated (order key, value) rows are collapsed before the range partitioning, so a
-    key repeated on many rows cannot overload one range; the filled values are joined
-    back to every row."""
+    Rows that tie in everything are spread over several ranges, so that a key repeated on
+    many rows cannot overload one."""
     out = out or col
-    keys = order_cols + [col]
-    distinct = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
-    knames = [f"_k{i}" for i in range(len(keys))]
-    ranged = _ranged(distinct, knames, n_parts)
-    ksort = _sort_keys(knames)
-    vcol = knames[-1]
-    running = Window.partitionBy("_range").orderBy(*ksort).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = (ranged.withColumn("_filled", F.last(vcol, ignorenulls=True).over(running))
-              .withColumn("_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*ksort))))
-    # One row per range with its last non-null value (null when it has none).
-    lasts = ranged.groupBy("_range").agg(
-        F.max(F.when(F.col(vcol).isNotNull(), F.struct(F.col("_pos"), F.col(vcol).alias("_v")))).alias("_last"))
-    incoming = lasts.withColumn(
-        "_carry", F.last(F.col("_last._v"), ignorenulls=True).over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).select("_range", "_carry")
-    filled = (ranged.join(F.broadcast(incoming), "_range", "left")
-              .select(*knames, F.coalesce(F.col("_filled"), F.col("_carry")).alias("_out")))
-    cond = [F.col(k).eqNullSafe(F.col(kn)) for k, kn in zip(keys, knames)]
-    joined = df.join(filled, cond, "inner")
-    return joined.select(*[c for c in df.columns if c != out], F.col("_out").alias(out)) if out != col else \
-        joined.select(*[F.col("_out").alias(c) if c == col else F.col(c) for c in df.columns])
+
+    def step(batch, last):
+        filled = pc.fill_null_forward(batch.column(col))
+        if last is not None and last.is_valid:
+            filled = pc.fill_null(filled, last)  # those at the start of the batch
+        return [filled], filled[-1]
+
+    kept = [*dict.fromkeys([*df.columns, out])]
+    ranged = ordered_scan(df.withColumn("_tie", F.rand(7)), [*order_cols, col, "_tie"],
+                          [T.StructField("_filled", df.schema[col].dataType)], step, n_parts)
+    # One row per range with its last value (null when it has none).
+    lasts = ranged.groupBy("_range").agg(F.max(F.struct("_row", "_filled")).alias("_last"))
+    incoming = lasts.withColumn("_carry", F.last("_last._filled", ignorenulls=True).over(
+        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).select("_range", "_carry")
+    return ranged.join(F.broadcast(incoming), "_range").withColumn(out, F.coalesce("_filled", "_carry")).select(kept)
 
 
 def first_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
@@ -114,20 +132,17 @@ def previous_row(df: DataFrame, order_cols: list[str], value_cols: list[str], pr
     ``order_cols`` order (ascending, nulls last), null on the first row. Rows must be
     unique on ``order_cols``.
 
-    Inside each range the previous row comes from a window; the first row of a range
-    takes the last row of the nearest earlier non-empty range from a table with one row
-    per range."""
-    ranged = _ranged(df, order_cols, n_parts)
-    local = Window.partitionBy("_range").orderBy(*_sort_keys(order_cols))
-    ranged = ranged.withColumn("_pos", F.row_number().over(local))
-    for c in value_cols:
-        ranged = ranged.withColumn(f"_lag_{c}", F.lag(c).over(local))
+    The first row of a range takes the last row of the nearest earlier non-empty range from
+    a table with one row per range."""
+    def step(batch, last):
+        columns = [batch.column(c) for c in value_cols]
+        last = last or [pa.scalar(None, c.type) for c in columns]
+        return [pa.concat_arrays([pa.array([v.as_py()], c.type), c[:-1]]) for v, c in zip(last, columns)], [c[-1] for c in columns]
+
+    ranged = ordered_scan(df, order_cols, [T.StructField(f"_lag_{c}", df.schema[c].dataType) for c in value_cols], step, n_parts)
     lasts = ranged.groupBy("_range").agg(
-        F.max(F.struct(F.col("_pos"), *[F.col(c).alias(f"_v{i}") for i, c in enumerate(value_cols)])).alias("_last"))
+        F.max(F.struct(F.col("_row"), *[F.col(c).alias(f"_v{i}") for i, c in enumerate(value_cols)])).alias("_last"))
     incoming = lasts.withColumn("_carry", F.lag("_last").over(Window.orderBy("_range"))).select("_range", "_carry")
-    joined = ranged.join(F.broadcast(incoming), "_range", "left")
-    first = F.col("_pos") == 1
-    out = joined.select(*df.columns, *[
-        F.when(first, F.col(f"_carry._v{i}")).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
+    return ranged.join(F.broadcast(incoming), "_range").select(*df.columns, *[
+        F.when(F.col("_row") == 0, F.col(f"_carry._v{i}")).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
         for i, c in enumerate(value_cols)])
-    return out

@@ -117,6 +117,16 @@ def unnest_violations(packed: DataFrame, extra: list[str] | None = None) -> Unne
     return Unnested(entries, rejects)
 
 
+def typed_entries(rows: DataFrame) -> Unnested:
+    """Entries whose violation_id is still text: those with a number as id, and the rejects.
+    Empty titles and comments become null."""
+    number = strip_ws(F.col("violation_id"))
+    numeric = number.rlike(r"^[0-9]+\z")
+    return Unnested(rows.where(numeric).withColumns({
+        "violation_id": number.try_cast("bigint"), "violation_title": empty_to_null(F.col("violation_title")),
+        "violation_comments": empty_to_null(F.col("violation_comments"))}), rows.where(~numeric))
+
+
 ENTRY_COLUMNS = ["inspection_id", "entry_no", "violation_id", "violation_title", "violation_comments"]
 REJECT_COLUMNS = ["inspection_id", "entry_no", "piece"]
 

@@ -11,6 +11,7 @@ nothing of it. Folders that no record needs any more stay until an operator remo
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from sanitas.sources.store import commit, current_version, new_version
 
 #: Rows that a range has when a table is first written, if keys are spread evenly.
 RANGE_ROWS = 500_000
+#: Tables that are written at the same time.
+AT_ONCE = 4
+_WIDEST = (1 << 63) - 1
 
 
 class RangedTables:
@@ -72,31 +76,44 @@ class RangedTables:
 
     def create(self, tables: dict[str, DataFrame], meta: dict | None = None) -> None:
         """Store whole tables and make them current."""
-        version = new_version()
-        for name, rows in tables.items():
-            key = F.expr(self.keys[name])
-            n, low, high = rows.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
-            width = max(1, ceil(((high or 0) - (low or 0) + 1) / max(1, n // self.range_rows)))
-            width = min(width, (1 << 63) - 1)
-            self.tables[name] = {"width": width, "schema": json.loads(rows.schema.json()), "ranges": self._written(name, version, rows, width)}
+        version, widths = new_version(), {}
+        for name, rows in tables.items():  # tables with the same key have the same ranges
+            if self.keys[name] not in widths:
+                key = F.expr(self.keys[name])
+                n, low, high = rows.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
+                width = ceil((high - low + 1) / max(1, n // self.range_rows)) if n else _WIDEST
+                widths[self.keys[name]] = min(width, _WIDEST)
+
+        def stored(item: tuple[str, DataFrame]) -> tuple[str, dict]:
+            name, rows = item
+            width = widths[self.keys[name]]
+            return name, {"width": width, "schema": json.loads(rows.schema.json()), "ranges": self._written(name, version, rows, width)}
+
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            self.tables |= dict(pool.map(stored, tables.items()))
         self._commit(version, meta)
 
     def replace(self, changes: dict[str, tuple[DataFrame, DataFrame]], meta: dict | None = None) -> None:
         """For each table, put new rows in the place of all rows with certain keys (column
         key): ``changes`` has both. Only ranges with such keys are written. Both are read more
         than once, so they should be written tables."""
-        version, updated = new_version(), {}
-        for name, (rows, keys) in changes.items():
+        version = new_version()
+
+        def updated(item: tuple[str, tuple[DataFrame, DataFrame]]) -> tuple[str, dict]:
+            name, (rows, keys) = item
             table, columns = self.tables[name], [f["name"] for f in self.tables[name]["schema"]["fields"]]
             touched = keys.select("key").union(self.keys_of(name, rows))
             ranges = self._ranges(table, touched)
             if not ranges:
-                continue
+                return name, table
             whole = self.without(name, keys, near=touched).unionByName(rows.select(columns))
             kept = {r: folder for r, folder in table["ranges"].items() if r not in ranges}
-            updated[name] = table | {"ranges": kept | self._written(name, version, whole, table["width"])}
-        if updated:
-            self.tables |= updated
+            return name, table | {"ranges": kept | self._written(name, version, whole, table["width"])}
+
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            tables = self.tables | dict(pool.map(updated, changes.items()))
+        if tables != self.tables:
+            self.tables = tables
             self._commit(version, meta)
 
     def _commit(self, version: str, meta: dict | None) -> None:
