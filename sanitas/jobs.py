@@ -242,6 +242,15 @@ def rule_table_checks(spark: SparkSession, d: str) -> DataFrame:
     return rule_table.rule_table_checks(t.rules, t.raw)
 
 
+def draft_spelling_rules(spark: SparkSession, d: str) -> DataFrame:
+    """Misspelt cities and business names with their probable meaning; those without a rule
+    are written as new rules."""
+    t = Inputs(spark, d)
+    drafts = cut_lineage(rule_table.draft_spelling_rules(t.raw, t.rules))
+    overwrite(rule_table.as_rules(drafts, t.rules), f"{fresh_dir(spark, 'draft_spelling_rules')}/edit_rules")
+    return drafts
+
+
 def name_variant_clusters(spark: SparkSession, d: str) -> DataFrame:
     """Spelling variants of business names grouped by a key-collision fingerprint."""
     t = Inputs(spark, d)
