@@ -123,7 +123,7 @@ def write_token_shards(docs: DataFrame, vocabulary: bytes, path: str | None = No
 
     listed = fresh_dir(spark, "token-sequences")
     (docs.select("doc_id", "text").mapInArrow(cut, "part int, no long, tokens binary, n_tokens int, doc_ids array<long>")
-     .write.option("compression", "zstd").parquet(listed))
+     .write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "9").parquet(listed))
     sequences = spark.read.parquet(listed)
     sizes = {r["part"]: r["count"] for r in sequences.groupBy("part").count().collect()}  # one for each input partition
     total, before = 0, {}
@@ -137,10 +137,22 @@ def write_token_shards(docs: DataFrame, vocabulary: bytes, path: str | None = No
             slots = feistel(first + b.column("no").to_numpy(), total, layout.seed)
             yield pa.RecordBatch.from_arrays([pa.array(slots), *b.columns[2:]], ["slot", *b.schema.names[2:]])
 
+    def packed(batches):
+        codec = pa.Codec("zstd", compression_level=3)
+        for b in numbered(batches):
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([codec.compress(t, asbytes=True) for t in b.column(1).to_pylist()], pa.binary())], b.schema.names)
+
+    def unpacked(batches):
+        codec = pa.Codec("zstd")
+        for b in batches:
+            tokens = [codec.decompress(t, 2 * layout.length, asbytes=True) for t in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(tokens, pa.binary()), b.column(2)], b.schema.names)
+
     shard = F.floor(F.col("slot") / layout.per_shard)
-    # The text writer puts down the bytes as they are, and a line feed after each record.
-    (sequences.select("part", "no", "tokens").mapInArrow(numbered, "slot long, tokens binary").withColumn("shard", shard)
-     .repartition("shard").sortWithinPartitions("shard", "slot")
+    # Sequences are compressed on their way, as Spark's own compression leaves more of them. The
+    # text writer puts down the bytes as they are, and a line feed after each record.
+    (sequences.select("part", "no", "tokens").mapInArrow(packed, "slot long, tokens binary").withColumn("shard", shard)
+     .repartition("shard").mapInArrow(unpacked, "slot long, tokens binary, shard long").sortWithinPartitions("shard", "slot")
      .select("shard", F.col("tokens").cast("string").alias("value")).write.partitionBy("shard").text(path))
     return (sequences.select("part", "no", "n_tokens", "doc_ids").mapInArrow(numbered, "slot long, n_tokens int, doc_ids array<long>")
             .select("slot", F.concat(F.lit(f"{path}/shard="), shard.cast("string")).alias("path"),
