@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sanitas.functions.parse import US_DATE_SHAPE, parse_point
 from sanitas.functions.text import name_fingerprint
+from sanitas.operators import dependencies
 from sanitas.operators import profile as prof
 from sanitas.operators.edits import apply_edit_rules
 from sanitas.operators.filters import any_null, filter_any_null, filter_repairable, frequency_band
@@ -491,6 +492,21 @@ def normalize_strict(spark: SparkSession, d: str) -> DataFrame:
         "table_name string, n_rows bigint, n_key_violations bigint, n_fk_violations bigint, published boolean")
 
 
+def repair_and_publish_strict(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the strict tables with licenses whose rows conflict, overruling as few rows
+    of each as possible; returns the licensees with how many rows that cost. The overruled
+    rows are written beside the published tables."""
+    t = Inputs(spark, d)
+    built = strict.overrule_conflicts(t.entries, t.repaired, t.clean_insp)
+    root = fresh_dir(spark, "repair_and_publish_strict")
+    overwrite(built.dropped, f"{root}/dropped_licensee_rows")
+    tables = {name: cut_lineage(table) for name, table in built.tables.items()}
+    counts = [r.asDict() for r in strict.strict_summary(tables).collect()]
+    if not strict.publish_strict(tables, counts, root):
+        log.warning("repair_and_publish_strict: not published, constraint violations %s", counts)
+    return built.licensees
+
+
 # Lenient normalizer -----------------------------------------------------------------------
 
 def prepare_lenient(spark: SparkSession, d: str) -> DataFrame:
@@ -595,6 +611,11 @@ def integrity_audit(spark: SparkSession, d: str) -> DataFrame:
                                  t.repaired, entries)
 
 
+def discover_dependencies(spark: SparkSession, d: str) -> DataFrame:
+    """Which columns of the cleaned licensee rows determine others on at least 98% of them."""
+    return dependencies.discover_dependencies(Inputs(spark, d).clean_lic.drop("inspection_id"), percent=2)
+
+
 def license_conflicts(spark: SparkSession, d: str) -> DataFrame:
     """Why each dropped license left the strict table: conflicting attributes or an incomplete address."""
     t = Inputs(spark, d)

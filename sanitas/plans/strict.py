@@ -12,9 +12,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanitas.operators.agreement import disagreeing, largest_agreement
 from sanitas.operators.filters import all_nonempty, all_present
 from sanitas.operators.integrity import duplicate_keys, foreign_key_violations, orphans
 from sanitas.operators.relational import consistent_entities
+from sanitas.session import cut_lineage
 from sanitas.sources.store import publish
 from sanitas.sources.tables import ADDRESS_KEY, LICENSEE_ATTRIBUTES
 
@@ -115,6 +117,41 @@ def build_strict(entries: DataFrame, repaired_licensees: DataFrame, clean_insp:
             "inspections": inspections, "inspection_violations": citations}
 
 
+def one_row_per_key(table: DataFrame, keys: list[str]) -> DataFrame:
+    """One of the rows of each key, with the columns of ``table``; rows with values rather
+    than nulls are preferred."""
+    others = [c for c in table.columns if c not in keys]
+    picked = table.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_row"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in table.columns])
+
+
+@dataclass
+class Overruled:
+    """Strict tables that keep every license they can, what it cost, and the rows it cost."""
+    tables: dict[str, DataFrame]
+    licensees: DataFrame
+    dropped: DataFrame
+
+
+def overrule_conflicts(entries: DataFrame, repaired_licensees: DataFrame, clean_insp: DataFrame) -> Overruled:
+    """The five strict tables, with licenses whose rows conflict. Each license has the
+    values of its largest set of rows that agree and give a whole address. An address that
+    only several rows together give becomes a location without coordinates. ``dropped``
+    holds the licensee rows outside these sets, also of licenses without such a set."""
+    licensees = cut_lineage(largest_agreement(repaired_licensees, "license_no", LICENSEE_ATTRIBUTES, ADDRESS_KEY), "agreement")
+    unknown = repaired_licensees.where("license_no IS NOT NULL").join(licensees, "license_no", "left_anti")
+    dropped = disagreeing(repaired_licensees, licensees, "license_no", LICENSEE_ATTRIBUTES).unionByName(unknown.select(*repaired_licensees.columns))
+
+    table = licensees.select("license_no", *LICENSEE_ATTRIBUTES)
+    pieced = table.select(*ADDRESS_KEY, *[F.lit(None).cast("double").alias(c) for c in ("latitude", "longitude")])
+    violations = one_row_per_key(normalize_violations(entries.where("violation_id IS NOT NULL")).table, ["violation_id"])
+    locations = one_row_per_key(normalize_locations(repaired_licensees).table.unionByName(pieced), ADDRESS_KEY)
+    inspections = one_row_per_key(normalize_inspections(clean_insp.where("inspection_id IS NOT NULL"), table).table, ["inspection_id"])
+    citations = normalize_inspection_violations(entries, inspections, violations).table
+    return Overruled({"violations": violations, "locations": locations, "licensees": table, "inspections": inspections,
+                      "inspection_violations": citations}, licensees, dropped)
+
+
 def strict_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, key violations (duplicated key values plus rows with a null key
     part) and foreign-key violations. Built as one union of small aggregates."""
