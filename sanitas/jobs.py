@@ -24,14 +24,15 @@ from sanitas.operators.filters import any_null, filter_any_null, filter_repairab
 from sanitas.operators.integrity import dependency_conflicts, null_key_rows, orphans, orphans_of_all
 from sanitas.operators.recipe import read_recipe, replay, reshape
 from sanitas.operators.spelling import nearest_spelling
-from sanitas.plans import (audit, businesses, end_to_end, history, lenient, refresh, repair, reports, rule_table, staging,
-                           strict, updates, visits)
+from sanitas.plans import (audit, businesses, delivery_profiles, end_to_end, history, lenient, refresh, repair, reports,
+                           rule_table, staging, strict, updates, visits)
 from sanitas.session import cut_lineage, fresh_dir, stable_dir
 from sanitas.sources import csv as csv_io
 from sanitas.sources.landing import land
 from sanitas.sources.store import overwrite, publish
 from sanitas.sources.tables import (ADDRESS_KEY, INSPECTION_COLUMNS, LICENSEE_ATTRIBUTES, LICENSEE_COLUMNS,
-                                    RAW_SCHEMA, read_raw, read_table)
+                                    RAW_COLUMNS, RAW_SCHEMA, read_raw, read_table)
+from sanitas.streaming.feed import feed_and_state
 
 log = logging.getLogger("sanitas")
 
@@ -718,6 +719,14 @@ def top_values(spark: SparkSession, d: str) -> DataFrame:
     return prof.top_values(t.raw, "city", 10).select("rank", "city", "n_rows")
 
 
+def profile_deliveries(spark: SparkSession, d: str) -> DataFrame:
+    """The profile of all records delivered up to each month. Each delivery is read once;
+    later calls merge its stored profile."""
+    _, root = feed_and_state(spark, d, "profile_deliveries")
+    return delivery_profiles.running_profiles(
+        delivery_profiles.add_deliveries(read_table(spark, d, "inspection_updates"), RAW_COLUMNS, root))
+
+
 def map_changes_by_cleaning(spark: SparkSession, d: str) -> DataFrame:
     """Inspections that cleaning adds to, removes from or moves on the map."""
     t = Inputs(spark, d)

@@ -120,7 +120,7 @@ def feed_activity(spark: SparkSession, feed_path: tuple[str, str], root: str) ->
 
 # Jobs keep their state per input: called again, they process only what is new. -------------------------------------------------------------------------------------
 
-def _feed_and_state(spark: SparkSession, data_dir: str, job: str) -> tuple[tuple[str, str], str]:
+def feed_and_state(spark: SparkSession, data_dir: str, job: str) -> tuple[tuple[str, str], str]:
     """Where the feed is (the folder of its files and the pattern of their names), and the
     folder for the state of ``job``. The feed is a folder that files are added to, or a
     single file. A stream knows the files it has read by their paths, so a single file that
@@ -134,15 +134,15 @@ def _feed_and_state(spark: SparkSession, data_dir: str, job: str) -> tuple[tuple
 
 
 def stream_ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, state = _feed_and_state(spark, data_dir, "stream_ingest_updates")
+    feed, state = feed_and_state(spark, data_dir, "stream_ingest_updates")
     # A new export starts anew, with the whole feed.
     export = end_to_end.input_state(spark, data_dir, ["food_inspections"])
     return ingest_updates(spark, read_raw(spark, data_dir), feed, f"{state}/export-{export}")
 
 
 def stream_unnest_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unnest_feed(spark, *_feed_and_state(spark, data_dir, "stream_unnest_violations"))
+    return unnest_feed(spark, *feed_and_state(spark, data_dir, "stream_unnest_violations"))
 
 
 def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_activity(spark, *_feed_and_state(spark, data_dir, "stream_feed_activity"))
+    return feed_activity(spark, *feed_and_state(spark, data_dir, "stream_feed_activity"))
