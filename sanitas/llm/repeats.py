@@ -204,10 +204,10 @@ def with_repeats(docs: DataFrame, w: Windows, later_only: bool) -> DataFrame:
     windows = _opened(docs, heads, w, 1)
     if later_only:
         known = windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("seen"), F.min(F.struct("id", "low")).alias("head")).where("seen > 1")
-        single = windows.join(known, ["a", "b"]).where(F.struct("id", "low") > F.col("head"))
+        single = windows.join(cut_lineage(known, "repeats"), ["a", "b"]).where(F.struct("id", "low") > F.col("head"))
     else:
         known = windows.groupBy("a", "b").agg(F.sum("n").alias("seen")).where("seen > 1")
-        single = windows.where("n = 1").join(known, ["a", "b"])
+        single = windows.where("n = 1").join(cut_lineage(known, "repeats"), ["a", "b"])
     single = single.select("id", "version", "low", F.col("low").alias("high"))
     found = whole.select("id", "version", "low", "high").union(single)
     # The ranges don't overlap. Where one ends just before the next, they become one.

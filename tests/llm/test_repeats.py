@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from sanitas.llm import joins
 from sanitas.llm.passage_dedup import remove_repeated_passages, split_words
 from sanitas.llm.substring_dedup import remove_repeated_bytes
 
@@ -24,8 +25,9 @@ def made_up_texts(seed: int, width: int) -> list:
     return texts
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_bytes_of_repeated_strings_are_removed(spark, seed):
+@pytest.mark.parametrize("seed, broadcast", [(1, joins.BROADCAST_VALUES), (2, 0)])
+def test_bytes_of_repeated_strings_are_removed(spark, monkeypatch, seed, broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", broadcast)
     width = 60
     rows = list(enumerate(made_up_texts(seed, 10))) + [(None, "odd " * 5), (3, "same id " * 20)]
     data = [(t or "").encode() for _, t in rows]
@@ -44,8 +46,9 @@ def test_bytes_of_repeated_strings_are_removed(spark, seed):
     assert Counter(got) == Counter(expected)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_words_of_later_passages_are_removed(spark, seed):
+@pytest.mark.parametrize("seed, broadcast", [(1, joins.BROADCAST_VALUES), (2, 0), (3, 0)])
+def test_words_of_later_passages_are_removed(spark, monkeypatch, seed, broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", broadcast)
     width = 20
     rows = list(enumerate(made_up_texts(seed, 25))) + [(None, "odd " * 30)]
     words = [(t or "").encode().split() for _, t in rows]
