@@ -624,6 +624,13 @@ def license_conflicts(spark: SparkSession, d: str) -> DataFrame:
     return audit.license_conflicts(rows, strict.normalize_licensees(rows).table)
 
 
+def trace_lost_inspections(spark: SparkSession, d: str) -> DataFrame:
+    """Where inspections are lost on the way to the strict tables and to the dashboard."""
+    t = Inputs(spark, d)
+    conflicts = audit.license_conflicts(t.repaired, strict.normalize_licensees(t.repaired).table)
+    return audit.lost_inspections(t.clean_insp, conflicts, lenient.prepare_licensees(t.repaired), lenient.lenient_locations(t.repaired))
+
+
 def normalizer_differences(spark: SparkSession, d: str) -> DataFrame:
     """Licenses on which the strict and lenient licensee tables disagree."""
     t = Inputs(spark, d)

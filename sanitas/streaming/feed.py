@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.functions.parse import us_or_iso_date
-from sanitas.plans import end_to_end, staging, updates
+from sanitas.plans import end_to_end, staging, updates, visits
 from sanitas.session import stable_dir
 from sanitas.sources.ranged import RangedTables
 from sanitas.sources.tables import RAW_COLUMNS, read_raw, table_path
@@ -80,6 +80,26 @@ def merged_records(spark: SparkSession, root: str) -> RangedTables:
     return RangedTables(spark, f"{root}/merged", updates.STORED_KEYS)
 
 
+def follow_open_failures(spark: SparkSession, base: DataFrame, feed_path: tuple[str, str], root: str) -> DataFrame:
+    """The licenses whose latest visit failed, given the records of ``base`` and the streamed
+    feed. Each micro-batch brings the list under ``root``/failures up to date, together with
+    what it is made of; replayed and late events change nothing, as in ``ingest_updates``."""
+    if not stored_failures(spark, root).tables:
+        stored_failures(spark, root).create(visits.first_open_failures(base, spark.read.option("pathGlobFilter", feed_path[1]).parquet(feed_path[0])))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        store = stored_failures(spark, root)
+        store.replace(visits.open_failure_changes(store, updates.news(store, batch)), {"batch": batch_id})
+
+    _run(spark, feed_stream(spark, *feed_path).writeStream.foreachBatch(update), f"{root}/checkpoint")
+    return stored_failures(spark, root).read("open_failures")
+
+
+def stored_failures(spark: SparkSession, root: str) -> RangedTables:
+    """The tables that ``follow_open_failures`` keeps under ``root``."""
+    return RangedTables(spark, f"{root}/failures", visits.OPEN_FAILURE_KEYS)
+
+
 def unnest_feed(spark: SparkSession, feed_path: tuple[str, str], root: str) -> DataFrame:
     """Unnest the citations of each upsert event as it arrives; rejects are written with
     their update_id. Returns every entry written so far."""
@@ -140,6 +160,13 @@ def stream_ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_updates(spark, read_raw(spark, data_dir), feed, f"{state}/export-{export}")
 
 
+def stream_open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses whose latest visit failed, since when, and at how many visits in a row."""
+    feed, state = feed_and_state(spark, data_dir, "stream_open_failures")
+    export = end_to_end.input_state(spark, data_dir, ["food_inspections"])
+    return follow_open_failures(spark, read_raw(spark, data_dir), feed, f"{state}/export-{export}")
+
+
 def stream_unnest_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest_feed(spark, *feed_and_state(spark, data_dir, "stream_unnest_violations"))
 

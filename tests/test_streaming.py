@@ -4,6 +4,7 @@ delivered again; the results must equal the batch computations over the whole fe
 
 import os
 import shutil
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,6 +78,34 @@ def test_a_small_batch_rewrites_only_its_ranges(spark, tmp_path):
     assert_same_rows([tuple(r) for r in open_().read("records").collect()], [tuple(r) for r in updates.apply_updates(base, events).collect()])
 
 
+def test_open_failures_follow_corrections_deletions_and_late_events(spark, tmp_path):
+    # Made-up records: (inspection, license, day of January 2020, result).
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "food_inspections.parquet")).select(*RAW_COLUMNS).schema
+    events = spark.read.parquet(os.path.join(data_dir("sf0.001"), "inspection_updates.parquet")).schema
+
+    def record(inspection_id, license_no, day, results):
+        values = {"inspection_id": inspection_id, "license_no": license_no, "inspection_date": day and f"01/{day:02}/2020", "results": results}
+        return tuple(values.get(c) for c in RAW_COLUMNS)
+
+    base = spark.createDataFrame([record(1, "10", 1, "Pass"), record(2, "10", 2, "Fail"), record(2, "10", 2, "Fail"), record(3, "10", 3, "Fail"),
+                                  record(4, "20", 1, "Fail"), record(5, "20", 1, "Pass"), record(6, "0", 5, "Fail"), record(7, "30", None, "Fail"),
+                                  record(8, "10", 9, "No Entry")], raw)
+    batches = [
+        ([], {(10, 2, 3, 2), (20, 1, 1, 1)}),
+        # The pass before the series becomes a failure; another license takes over an inspection.
+        ([(5, "upsert", 1, "10", 1, "Fail"), (6, "upsert", 4, "30", 4, "Fail")], {(10, 1, 3, 3), (30, 4, 4, 1)}),
+        # Late: both inspections have newer events. A deletion ends a series earlier.
+        ([(1, "upsert", 1, "10", 1, "Pass"), (2, "delete", 4, None, None, None), (7, "delete", 3, None, None, None)], {(10, 1, 2, 2), (30, 4, 4, 1)}),
+        ([(8, "upsert", 9, "10", 7, "Pass w/ Conditions"), (5, "upsert", 1, "10", 1, "Fail")], {(30, 4, 4, 1)}),
+    ]
+    feed_dir = str(tmp_path / "feed")
+    for batch, expected in batches:
+        rows = [(n, datetime(2020, 2, n), kind, *record(*rest)) for n, kind, *rest in batch]
+        spark.createDataFrame(rows, events).coalesce(1).write.mode("append").parquet(feed_dir)
+        out = feed.follow_open_failures(spark, base, (feed_dir, "*.parquet"), str(tmp_path / "state")).collect()
+        assert {(r.license_no, r.failing_since.day, r.last_failed.day, r.n_visits) for r in out} == expected
+
+
 def test_unnest_stream_emits_each_event_once_across_restarts(spark, tmp_path):
     schema, parts = _feed_parts(spark, "odd")
     feed_dir, state = str(tmp_path / "feed"), str(tmp_path / "state")
@@ -94,7 +123,7 @@ def test_unnest_stream_emits_each_event_once_across_restarts(spark, tmp_path):
                      [tuple(r) for r in expected.select(*cols).collect()])
 
 
-@pytest.mark.parametrize("job", [feed.stream_ingest_updates, feed.stream_unnest_violations, feed.stream_feed_activity])
+@pytest.mark.parametrize("job", [feed.stream_ingest_updates, feed.stream_unnest_violations, feed.stream_feed_activity, feed.stream_open_failures])
 def test_rewritten_single_file_is_read_again(spark, tmp_path, job):
     events = pq.read_table(os.path.join(data_dir("sf0.001"), "inspection_updates.parquet"))
     half = events.num_rows // 2
