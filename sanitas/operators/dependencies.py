@@ -10,6 +10,8 @@ smallest and the largest sets that are still open.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
+from operator import add, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,29 +20,60 @@ from sanitas.session import cut_lineage
 
 #: The number of column sets doubles with each column.
 MAX_COLUMNS = 16
+#: Rows are dealt by a column only if its commonest value has at most this share of them.
+MAX_SHARE = 0.02
+#: Rows that a task compares, each counted once per determinant and column.
+TASK_ROWS = 1_000_000
 
 
-def count_violating(rows: DataFrame, columns: list[str], weight: str, pairs: list[tuple[int, int]]) -> dict[tuple[int, int], int]:
+def spread_columns(rows: DataFrame, columns: list[str]) -> list[str]:
+    """The columns in which no value is on more than ``MAX_SHARE`` of the rows, most even first."""
+    values = rows.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).isNull().alias("missing"), F.xxhash64(c).alias("value"))
+                                             for i, c in enumerate(columns)])).alias("v")).select("v.*")
+    counts = values.groupBy("i", "missing", "value").agg(F.count(F.lit(1)).alias("n"))
+    most = counts.groupBy("i").agg(F.sum("n").alias("total"), F.coalesce(F.max(F.when(~F.col("missing"), F.col("n"))), F.lit(0)).alias("most"))
+    return [columns[r["i"]] for r in sorted(most.collect(), key=lambda r: (r["most"], r["i"])) if r["most"] <= MAX_SHARE * r["total"]]
+
+
+def count_violating(rows: DataFrame, columns: list[str], weight: str, pairs: list[tuple[int, int]],
+                    spread: list[str], n_rows: int) -> dict[tuple[int, int], int]:
     """For each pair of a determinant and a column, both as bits over ``columns``: how many
     rows must go so that the determinant determines the column. Rows with a null in either
-    take no part; each row counts ``weight`` times.
+    take no part; each of the ``n_rows`` rows counts ``weight`` times.
 
-    All pairs are measured in one pass. Determinants are compared by 128-bit hashes, and
-    counts are combined before they are shuffled, so a common value costs no more than a
-    rare one."""
+    Rows that agree in a determinant agree in each of its columns. So the rows are dealt once
+    by a column of ``spread``, and all determinants with that column are compared where the
+    rows lie. For determinants without one, rows are dealt by the determined column: its
+    values are counted there, and only the combined counts are shuffled, so a common value
+    costs no more than a rare one."""
     if not pairs:
         return {}
     bits = {c: 1 << i for i, c in enumerate(columns)}
-    nulls = reduce(lambda a, b: a + b, [F.when(F.col(c).isNull(), bit).otherwise(0) for c, bit in bits.items()])
-    part = lambda which: [F.when(F.col(which).bitwiseAND(bit) != 0, F.col(c)) for c, bit in bits.items()]
-    pair = F.explode(F.expr(f"array({','.join(f'struct({x} AS x, {y} AS y)' for x, y in pairs)})")).alias("_pair")
-    tested = rows.select("*", nulls.alias("_nulls"), pair).withColumns({"_x": F.col("_pair.x"), "_y": F.col("_pair.y")})
-    tested = tested.where(F.col("_nulls").bitwiseAND(F.col("_x").bitwiseOR(F.col("_y"))) == 0)
-    # The hash skips nulls. Within a pair these are always the columns outside it.
-    values = tested.groupBy("_x", "_y", F.xxhash64(*part("_x")).alias("_a"), F.xxhash64(F.lit(1), *part("_x")).alias("_b"),
-                            F.xxhash64(*part("_y")).alias("_value")).agg(F.sum(weight).alias("_n"))
-    groups = values.groupBy("_x", "_y", "_a", "_b").agg((F.sum("_n") - F.max("_n")).alias("_n"))
-    counts = groups.groupBy("_x", "_y").agg(F.sum("_n").alias("_n")).collect()
+    dealt: dict[tuple[str | None, str | None], list[tuple[int, int]]] = {}
+    for x, y in pairs:
+        within = next((c for c in spread if x & bits[c]), None)
+        dealt.setdefault((within, None if within else next((c for c in spread if y == bits[c]), None)), []).append((x, y))
+
+    def measured(within: str | None, determined: str | None, pairs: list[tuple[int, int]]) -> DataFrame:
+        used = reduce(or_, [x | y for x, y in pairs])
+        nulls = reduce(add, [F.when(F.col(c).isNull(), bit).otherwise(0) for c, bit in bits.items() if used & bit])
+        part = lambda which: [F.when(F.col(which).bitwiseAND(bit) != 0, F.col(c)) for c, bit in bits.items() if used & bit]
+        tested = rows
+        if by := within or determined:
+            n_parts = ceil(n_rows * len(pairs) / TASK_ROWS) or 1
+            tested = rows.where(F.col(by).isNotNull()).withColumn("_by", F.xxhash64(by)).repartition(n_parts, "_by")
+        pair = F.explode(F.expr(f"array({','.join(f'struct({x} AS x, {y} AS y)' for x, y in pairs)})")).alias("_pair")
+        tested = tested.select("*", nulls.alias("_nulls"), pair).withColumns({"_x": F.col("_pair.x"), "_y": F.col("_pair.y")})
+        tested = tested.where(F.col("_nulls").bitwiseAND(F.col("_x").bitwiseOR(F.col("_y"))) == 0)
+        # Determinants are compared by 128-bit hashes. The hash skips nulls. Within a pair
+        # these are always the columns outside it.
+        values = tested.groupBy("_x", "_y", (F.col("_by") if within else F.xxhash64(*part("_x"))).alias("_a"),
+                                F.xxhash64(F.lit(1), *part("_x")).alias("_b"),
+                                (F.col("_by") if determined else F.xxhash64(*part("_y"))).alias("_value")).agg(F.sum(weight).alias("_n"))
+        groups = values.groupBy("_x", "_y", "_a", "_b").agg((F.sum("_n") - F.max("_n")).alias("_n"))
+        return groups.groupBy("_x", "_y").agg(F.sum("_n").alias("_n"))
+
+    counts = reduce(DataFrame.unionByName, [measured(*by, those) for by, those in dealt.items()]).collect()
     return dict.fromkeys(pairs, 0) | {(r["_x"], r["_y"]): r["_n"] for r in counts}
 
 
@@ -55,7 +88,8 @@ def discover_dependencies(rows: DataFrame, percent: int = 2) -> DataFrame:
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"choose at most {MAX_COLUMNS} columns to compare")
     counted = cut_lineage(rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows")), "dependencies")
-    total = counted.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+    total, n_rows = counted.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.count(F.lit(1))).first()
+    spread = spread_columns(counted, columns)
 
     still_open = {(x, 1 << i) for i in range(len(columns)) for x in range(1 << len(columns)) if not x >> i & 1}
     held: dict[tuple[int, int], int] = {}
@@ -63,7 +97,7 @@ def discover_dependencies(rows: DataFrame, percent: int = 2) -> DataFrame:
         sizes = {x.bit_count() for x, _ in still_open}
         now = sorted(p for p in still_open if p[0].bit_count() in (min(sizes), max(sizes)))
         still_open.difference_update(now)
-        for (x, y), n in count_violating(counted, columns, "_rows", now).items():
+        for (x, y), n in count_violating(counted, columns, "_rows", now, spread, n_rows).items():
             if 100 * n <= percent * total:
                 held[x, y] = n
                 still_open = {p for p in still_open if p[1] != y or p[0] & x != x}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sanitas import jobs
 from sanitas.operators.agreement import largest_agreement
-from sanitas.operators.dependencies import discover_dependencies
+from sanitas.operators.dependencies import discover_dependencies, spread_columns
 from sanitas.sources.store import read_published
 from sanitas.sources.tables import ADDRESS_KEY, LICENSEE_ATTRIBUTES
 from tests.conftest import data_dir
@@ -46,6 +46,21 @@ def test_dependencies_are_those_of_all_column_sets(spark, seed, percent):
     assert len(got) == len(set(got)) and set(got) == minimal_dependencies(columns, rows, percent)
 
 
+@pytest.mark.parametrize("task_rows", [100, 1_000_000])
+def test_rows_are_dealt_by_columns_without_a_common_value(spark, monkeypatch, task_rows):
+    monkeypatch.setattr("sanitas.operators.dependencies.TASK_ROWS", task_rows)
+    rng = random.Random(5)
+    rows = []
+    for _ in range(300):
+        a, b = rng.randrange(150), rng.randrange(200)
+        rows.append((a, b if rng.random() < 0.8 else None, "x" if a % 9 else "y", a % 4 if rng.random() < 0.95 else 5, str(a * b % 50)))
+    columns = ["a", "b", "c", "d", "e"]
+    table = spark.createDataFrame(rows, "a long, b long, c string, d long, e string")
+    assert set(spread_columns(table, columns)[:2]) == {"a", "b"} and not {"c", "d"} & set(spread_columns(table, columns))
+    got = list(map(tuple, discover_dependencies(table, 5).collect()))
+    assert len(got) == len(set(got)) and set(got) == minimal_dependencies(columns, rows, 5)
+
+
 def test_every_column_of_an_empty_table_is_constant(spark):
     got = discover_dependencies(spark.createDataFrame([], "a long, b string")).collect()
     assert set(map(tuple, got)) == {("", "a", 0), ("", "b", 0)}
