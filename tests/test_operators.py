@@ -155,6 +155,15 @@ def _pairs_brute_force(rows, nkeys):
     return out
 
 
+def test_dependency_conflicts_look_only_at_keys_with_several_variants(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("sanitas.operators.integrity.cut_lineage", lambda df, _: stored.append(df) or df)
+    df = spark.createDataFrame([(k, "a", None) for k in range(50)] + [(1, None, "b"), (2, "c", "b")], "k long, u string, v string")
+    got = {(r.k, r.u, r.v, r.n_pairs) for r in dependency_conflicts(df, ["k"], ["u", "v"]).collect()}
+    assert got == {(2, "a", None, 1), (2, "c", "b", 1)}
+    assert sorted(r.k for r in stored[0].collect()) == [1, 1, 2, 2]
+
+
 def test_dependency_conflicts_examples_and_brute_force(spark):
     small = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (2, None)], "k int, v string")
     assert sorted((r.k, r.v, r.n_pairs) for r in dependency_conflicts(small, ["k"], ["v"]).collect()) == \
