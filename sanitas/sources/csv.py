@@ -3,8 +3,8 @@
 CSV is only used at the edges. Values may hold commas, double quotes, newlines, tabs and
 outer spaces, so files are written with every value quoted when needed, doubled quotes
 as the escape, and whitespace trimming switched off; reading uses ``multiLine`` so that
-quoted newlines survive. A multi-line file is read by one task per file, which is why the
-writer produces many files and callers land CSV as Parquet once.
+quoted newlines survive. A multi-line file is read by one task, which is why the writer
+starts a new file after ``FILE_RECORDS`` records and callers land CSV as Parquet once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Records in one file, at most.
+FILE_RECORDS = 10_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -47,7 +50,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
         for f in df.schema.fields
     ])
-    out.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**_WRITE_OPTIONS, maxRecordsPerFile=FILE_RECORDS).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,

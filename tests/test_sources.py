@@ -32,6 +32,17 @@ def test_publish_switches_versions_together(spark, tmp_path):
     assert read_published(spark, root, "b").count() == 7
 
 
+def test_csv_files_hold_a_bounded_number_of_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_RECORDS", 10)
+    path = str(tmp_path / "out.csv")
+    # One task writes all rows; each has a line break, so a file can't be split when it is read.
+    csv_io.write_csv(spark.range(0, 35, 1, 1).selectExpr("id", "concat(id, '\n', id) AS text"), path)
+    assert len(list((tmp_path / "out.csv").glob("part-*"))) == 4
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
+    expected = [(i, f"{i}\n{i}") for i in range(35)]
+    assert_same_rows([tuple(r) for r in csv_io.read_csv_typed(spark, path, schema).collect()], expected)
+
+
 def test_csv_keeps_awkward_values_and_leading_zeros(spark, tmp_path):
     # Made-up values chosen to stress quoting: commas, quotes, newlines, tabs, outer spaces.
     rows = [("00501", ' a, "b"\n\tc ', 1.5), ("60601", None, None), ("", "x", -0.25)]
