@@ -43,6 +43,15 @@ def test_csv_files_hold_a_bounded_number_of_records(spark, tmp_path, monkeypatch
     assert_same_rows([tuple(r) for r in csv_io.read_csv_typed(spark, path, schema).collect()], expected)
 
 
+def test_types_are_inferred_from_all_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_RECORDS", 10)
+    path = str(tmp_path / "out.csv")
+    csv_io.write_csv(spark.range(0, 35, 1, 1).selectExpr("id", "if(id < 34, cast(id AS string), 'x') AS mixed"), path)
+    inferred = csv_io.read_csv_inferred(spark, path)
+    assert len(inferred.inputFiles()) == 4
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "string"] and inferred.count() == 35
+
+
 def test_csv_keeps_awkward_values_and_leading_zeros(spark, tmp_path):
     # Made-up values chosen to stress quoting: commas, quotes, newlines, tabs, outer spaces.
     rows = [("00501", ' a, "b"\n\tc ', 1.5), ("60601", None, None), ("", "x", -0.25)]
