@@ -1,7 +1,8 @@
 """Keeps the lenient tables up to date with the change feed without building them anew.
 
 Beside the tables lie the records they were made of and the counts of the values that gate
-edit rules. Changed records touch
+edit rules. The packed citations of the records are left out there, as the citations table
+has all their parts. Changed records touch
 
 * their own cleaned row, inspection and citations;
 * where a name became frequent or rare enough to open or close a gate, all records with it;
@@ -57,12 +58,14 @@ def published(store: RangedTables) -> lenient.Repaired:
 
 
 def _citations(entries: DataFrame) -> DataFrame:
-    """The distinct citations of each inspection with their position among its entries."""
+    """The distinct citations of each inspection with their position among its entries, and
+    the title of each entry."""
     own = Window.partitionBy("inspection_id")
     order = own.orderBy(*[F.asc_nulls_last(c) for c in ("entry_no", "violation_id", "violation_comments")])
     placed = entries.select("*", (F.rank().over(order) - 1).cast("long").alias("position"), F.count(F.lit(1)).over(own).alias("n_entries"))
     return placed.groupBy("inspection_id", "violation_id", "violation_comments").agg(
-        F.min("position").alias("position"), F.max("n_entries").alias("n_entries"))
+        F.min("position").alias("position"), F.max("n_entries").alias("n_entries"),
+        F.collect_list(F.struct("violation_title")).alias("titles"))  # a struct, to keep missing ones
 
 
 def _titles(entries: DataFrame) -> DataFrame:
@@ -88,17 +91,21 @@ def _counted(old: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
 def build(store: RangedTables, records: DataFrame, events: DataFrame, rules: DataFrame, points: DataFrame) -> None:
     """Store the tables of ``records``, before any of ``events``."""
     staged = cut_lineage(repair.repair_locations(staging.clean_licensees(records, rules), points))
-    licensees, entries = cut_lineage(lenient.prepare_licensees(staged)), cut_lineage(_entries(records))
-    store.create(updates.first_tables(records, events) | {
-        "staged": staged, "names": value_counts(records, GATE), "inspections": _inspections(records, licensees),
-        "citations": _citations(entries), "violations": _titles(entries), "licensees": licensees,
-        "locations": lenient.lenient_locations(staged)})
+    licensees, titles = cut_lineage(lenient.prepare_licensees(staged)), cut_lineage(_titles(_entries(records)))
+    # One shuffle brings the citations of an inspection together and into their range.
+    citations = _citations(_entries(records.select("inspection_id", "violations").repartitionByRange("inspection_id")))
+    first = updates.first_tables(records, events)
+    store.create(first | {
+        "records": first["records"].drop("violations"), "staged": staged, "names": value_counts(records, GATE), "inspections": _inspections(records, licensees),
+        "citations": citations, "violations": titles, "licensees": licensees,
+        "locations": lenient.lenient_locations(staged)}, placed=("citations",))
 
 
 def apply(store: RangedTables, events: DataFrame, rules: DataFrame, points: DataFrame) -> DataFrame:
     """Bring the stored tables up to date with ``events``; returns what changed in each of
     the five lenient tables. Events that were applied before change nothing."""
-    spark, before = store.spark, lenient.row_counts(vars(published(store)))
+    # Positions don't matter for the count.
+    spark, before = store.spark, lenient.row_counts(vars(published(store)) | {"citations": store.read("citations").where("inspection_id IS NOT NULL")})
     newer = updates.news(store, events)
     if newer.isEmpty():
         return _report(spark, before, {})
@@ -139,7 +146,8 @@ def apply(store: RangedTables, events: DataFrame, rules: DataFrame, points: Data
 
     entries = cut_lineage(_entries(new))
     touched["citations"] = cut_lineage(_citations(entries)), ids
-    titles = cut_lineage(_counted(store.read("violations"), _titles(entries), _titles(_entries(old))))
+    cited = store.rows("citations", ids).select("violation_id", F.inline("titles"))
+    titles = cut_lineage(_counted(store.read("violations"), _titles(entries), _titles(cited)))
     touched["violations"] = titles, store.keys_of("violations", store.read("violations").unionByName(titles))
 
     five = [f for f in before if f in touched]
@@ -156,7 +164,7 @@ def _report(spark: SparkSession, before: dict[str, int], changed: dict[str, tupl
     """Rows before and after, removed and added. ``changed`` has the rows that were replaced,
     and those that replace them."""
     def compared(name: str) -> DataFrame:
-        rows = [df.where(all_present(ADDRESS_KEY)) if name == "licensees" else df.drop("n", "position", "n_entries") for df in changed[name]]
+        rows = [df.where(all_present(ADDRESS_KEY)) if name == "licensees" else df.drop("n", "position", "n_entries", "titles") for df in changed[name]]
         return lenient.row_changes(name, *rows)
 
     total = spark.createDataFrame([(k, n) for k, n in before.items()], "table_name string, n_before bigint")

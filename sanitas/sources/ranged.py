@@ -6,12 +6,17 @@ lies in one folder. A commit record lists the folders of all ranges of all table
 update writes the touched ranges anew, with what it changes in them, and then a record that
 names the new folders beside the untouched old ones. Readers see either the whole update or
 nothing of it. Folders that no record needs any more stay until an operator removes them.
+
+In a range that is written anew, the rows that stay are copied by the tasks that read them;
+only new rows are shuffled. That leaves one more file in the range with each update, so now
+and then all rows are shuffled, to put them together again.
 """
 
 from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +29,18 @@ from sanitas.sources.store import commit, current_version, new_version
 RANGE_ROWS = 500_000
 #: Tables that are written at the same time.
 AT_ONCE = 4
+#: Files that the written ranges may have on average before their rows are put together again.
+RANGE_FILES = 64
+#: Keys that are sent to each task that looks for their rows, about 100 MB. If there are more,
+#: the rows are shuffled.
+SENT_KEYS = 4_000_000
 _WIDEST = (1 << 63) - 1
 
 
+def _few(keys: DataFrame) -> bool:
+    return keys.count() <= SENT_KEYS
+
+
 class RangedTables:
     """The tables under ``root``. ``keys`` gives each table's key as a SQL expression of its
     columns. Rows with equal keys are replaced together; null counts as 0."""
@@ -59,23 +73,30 @@ class RangedTables:
         return self._joined(name, self.read(name, near), keys, "left_anti")
 
     def _joined(self, name: str, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return rows.withColumn("_key", F.expr(self.keys[name])).join(keys.select(F.col("key").alias("_key")), "_key", how).select(rows.columns)
+        keys = keys.select(F.col("key").alias("_key"))
+        keys = F.broadcast(keys) if _few(keys) else keys
+        return rows.withColumn("_key", F.expr(self.keys[name])).join(keys, "_key", how).select(rows.columns)
 
     def _ranges(self, table: dict, keys: DataFrame) -> set[str]:
         found = keys.select(F.expr(f"key div {table['width']}").alias("r")).distinct()
         return {str(r["r"]) for r in found.collect()}  # far fewer than rows
 
-    def _written(self, name: str, version: str, rows: DataFrame, width: int) -> dict[str, str]:
-        """Write rows by range; gives the folder of each range that has any."""
+    def _written(self, name: str, version: str, rows: DataFrame | None, width: int, placed: DataFrame | None = None) -> dict[str, str]:
+        """Write rows by range; gives the folder of each range that has any. Rows of ``placed``
+        are written by the tasks that have them, each of which has few ranges."""
         folder = f"{self.root}/parts/{version}/{name}"
-        ranged = rows.withColumn("_range", F.expr(f"{self.keys[name]} div {width}"))
-        ranged.hint("rebalance", "_range").write.partitionBy("_range").parquet(folder)
+        by_range = lambda df: df.withColumn("_range", F.expr(f"{self.keys[name]} div {width}"))
+        parts = [by_range(placed)] if placed is not None else []
+        parts += [by_range(rows).hint("rebalance", "_range")] if rows is not None else []
+        ranged = reduce(DataFrame.unionByName, parts)
+        ranged.write.partitionBy("_range").parquet(folder)
         schema = ranged.schema
         written = self.spark.read.schema(schema).parquet(folder).select("_range").distinct().collect()
         return {str(r["_range"]): f"{folder}/_range={r['_range']}" for r in written}
 
-    def create(self, tables: dict[str, DataFrame], meta: dict | None = None) -> None:
-        """Store whole tables and make them current."""
+    def create(self, tables: dict[str, DataFrame], meta: dict | None = None, placed: tuple[str, ...] = ()) -> None:
+        """Store whole tables and make them current. The rows of those named in ``placed`` were
+        repartitioned by ranges of their key, so they aren't shuffled again."""
         version, widths = new_version(), {}
         for name, rows in tables.items():  # tables with the same key have the same ranges
             if self.keys[name] not in widths:
@@ -87,7 +108,8 @@ class RangedTables:
         def stored(item: tuple[str, DataFrame]) -> tuple[str, dict]:
             name, rows = item
             width = widths[self.keys[name]]
-            return name, {"width": width, "schema": json.loads(rows.schema.json()), "ranges": self._written(name, version, rows, width)}
+            ranges = self._written(name, version, *((None, width, rows) if name in placed else (rows, width)))
+            return name, {"width": width, "schema": json.loads(rows.schema.json()), "ranges": ranges}
 
         with ThreadPoolExecutor(AT_ONCE) as pool:
             self.tables |= dict(pool.map(stored, tables.items()))
@@ -106,9 +128,11 @@ class RangedTables:
             ranges = self._ranges(table, touched)
             if not ranges:
                 return name, table
-            whole = self.without(name, keys, near=touched).unionByName(rows.select(columns))
-            kept = {r: folder for r, folder in table["ranges"].items() if r not in ranges}
-            return name, table | {"ranges": kept | self._written(name, version, whole, table["width"])}
+            rows, stay = rows.select(columns), self.without(name, keys, near=touched)
+            if len(stay.inputFiles()) > RANGE_FILES * len(ranges) or not _few(keys):
+                rows, stay = stay.unionByName(rows), None
+            others = {r: folder for r, folder in table["ranges"].items() if r not in ranges}
+            return name, table | {"ranges": others | self._written(name, version, rows, table["width"], stay)}
 
         with ThreadPoolExecutor(AT_ONCE) as pool:
             tables = self.tables | dict(pool.map(updated, changes.items()))

@@ -66,3 +66,22 @@ def test_a_name_that_passes_a_gate_is_edited_on_all_records(spark, tmp_path):
     assert names() == ["ACME"] * 5 + ["OTHER"] * 6
     refresh.apply(store, event, rules, t.points)
     assert names() == ["ACME LTD"] * 6 + ["OTHER"] * 5
+
+
+def test_citations_are_stored_once_and_give_the_titles_to_remove(spark, tmp_path):
+    # Made up for the test: a code with a title and one without, each cited by two inspections.
+    t = jobs.Inputs(spark, data_dir("sf0.001"))
+    some = [r.asDict() for r in t.raw.limit(3).collect()]
+    packed = ["1. CLEAN HANDS - Comments: a | 2. - Comments: b", "1. CLEAN HANDS - Comments: a | 1. CLEAN HANDS - Comments: a", "2. - Comments: c"]
+    rows = spark.createDataFrame([r | {"inspection_id": i, "violations": v} for i, (r, v) in enumerate(zip(some, packed))], t.raw.schema)
+    delete = lambda i: rows.where(F.col("inspection_id") == i).select(
+        F.lit(i + 1).cast("long").alias("update_id"), F.current_timestamp().alias("published_at"), F.lit("delete").alias("change_type"), "*")
+    store = refresh.stored_tables(spark, str(tmp_path))
+    refresh.build(store, rows, delete(0), t.rules, t.points)
+    assert "violations" not in store.read("records").columns
+    titles = lambda: sorted((r.violation_id, r.violation_title, r.n) for r in store.read("violations").collect())
+    assert titles() == [(1, "CLEAN HANDS", 3), (2, None, 2)]
+    refresh.apply(store, delete(1), t.rules, t.points)
+    assert titles() == [(1, "CLEAN HANDS", 1), (2, None, 2)]
+    refresh.apply(store, delete(2), t.rules, t.points)
+    assert titles() == [(1, "CLEAN HANDS", 1), (2, None, 1)]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanitas.plans import staging, updates
+from sanitas.sources import ranged
 from sanitas.sources.ranged import RangedTables
 from sanitas.sources.tables import RAW_COLUMNS
 from sanitas.streaming import feed
@@ -78,6 +79,24 @@ def test_a_small_batch_rewrites_only_its_ranges(spark, tmp_path):
     assert_same_rows([tuple(r) for r in open_().read("records").collect()], [tuple(r) for r in updates.apply_updates(base, events).collect()])
 
 
+def test_rows_that_stay_in_a_range_are_not_shuffled(spark, tmp_path, monkeypatch):
+    store = RangedTables(spark, str(tmp_path), {"names": "id"})
+    store.create({"names": spark.range(5).selectExpr("id", "'old' AS name")})
+
+    def files_after(changed):
+        new = spark.createDataFrame([(changed, "new")], "id long, name string")
+        store.replace({"names": (new, new.selectExpr("id AS key"))})
+        return len(store.read("names").inputFiles())
+
+    assert files_after(1) == 2  # the rows that stayed, and the new one
+    monkeypatch.setattr(ranged, "RANGE_FILES", 1)
+    assert files_after(2) == 1  # put together again
+    monkeypatch.setattr(ranged, "RANGE_FILES", 64)
+    monkeypatch.setattr(ranged, "SENT_KEYS", 0)
+    assert files_after(3) == 1
+    assert sorted(map(tuple, store.read("names").collect())) == [(0, "old"), (1, "new"), (2, "new"), (3, "new"), (4, "old")]
+
+
 def test_open_failures_follow_corrections_deletions_and_late_events(spark, tmp_path):
     # Made-up records: (inspection, license, day of January 2020, result).
     raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "food_inspections.parquet")).select(*RAW_COLUMNS).schema
